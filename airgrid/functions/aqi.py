@@ -36,7 +36,7 @@ def round_one_decimal(value: Column) -> Column:
     from rounding the binary value (0.15 is stored below 0.15 and gives 0.1);
     ``format_number`` formats the exact value, so its text is the right result.
     """
-    return F.format_number(value, "0.0").cast("double")
+    return F.call_function("format_number", value, F.lit("0.0")).cast("double")
 
 
 def is_hazardous(rounded: Column) -> Column:
