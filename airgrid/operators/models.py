@@ -162,23 +162,46 @@ FOREST_PARAMS = {"numTrees": 200, "maxDepth": 12, "seed": 42}
 # Spark fits each boosting round to the gradient of the squared error, twice
 # the residual, so half the step gives a 0.05 learning rate on the residual.
 BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.025, "seed": 42}
-MAX_BINS = 128
+MAX_BINS = 32
 
 
-def forest_estimator(label: str, features_col: str = "features_vec", **overrides) -> RandomForestRegressor:
+def split_stats_budget_mb(spark) -> int:
+    """Memory per task for one level's split statistics.
+
+    It only sets how many nodes are split per pass over the data (the fitted
+    trees are the same), so it is sized from the configured task memory:
+    a quarter of the executor (or local driver) memory per concurrent task,
+    between 16 and 256 MB.
+    """
+    conf = spark.sparkContext.getConf()
+    master = conf.get("spark.master", "")
+    memory = conf.get("spark.executor.memory") if not master.startswith("local") else None
+    memory = memory or conf.get("spark.driver.memory", "1g")
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = memory.strip().lower().rstrip("b")
+    mb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1024 * 1024)
+    cores = spark.sparkContext.defaultParallelism if master.startswith("local") else int(
+        conf.get("spark.executor.cores", "1"))
+    return int(max(16, min(256, mb / (4 * max(1, cores)))))
+
+
+def forest_estimator(label: str, features_col: str = "features_vec", memory_mb: int = 256,
+                     **overrides) -> RandomForestRegressor:
     params = {**FOREST_PARAMS, **overrides}
     return RandomForestRegressor(
         featuresCol=features_col, labelCol=label, predictionCol="prediction",
         numTrees=params["numTrees"], maxDepth=params["maxDepth"], seed=params["seed"],
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, maxBins=MAX_BINS,
+        maxMemoryInMB=memory_mb, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
-def boosted_estimator(label: str, features_col: str = "features_vec", **overrides) -> GBTRegressor:
+def boosted_estimator(label: str, features_col: str = "features_vec", memory_mb: int = 256,
+                      **overrides) -> GBTRegressor:
     params = {**BOOSTED_PARAMS, **overrides}
     return GBTRegressor(
         featuresCol=features_col, labelCol=label, predictionCol="prediction", lossType="squared",
         maxIter=params["maxIter"], maxDepth=params["maxDepth"], stepSize=params["stepSize"],
         seed=params["seed"], maxBins=MAX_BINS, subsamplingRate=1.0, featureSubsetStrategy="all",
-        checkpointInterval=10,
+        maxMemoryInMB=memory_mb, cacheNodeIds=True, checkpointInterval=10,
     )

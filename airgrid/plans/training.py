@@ -9,6 +9,8 @@ optimistic; the winner is not refitted on all rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,23 +99,31 @@ def _evaluate(predicted: DataFrame, label: str) -> DataFrame:
 
 
 def _fit_trees(spark: SparkSession, split: DataFrame, family: str, **params) -> list[tuple]:
-    """Fit one tree ensemble per horizon; return (horizon, model, n_train, n_test, metrics row)."""
+    """Fit one tree ensemble per horizon; return (horizon, model, n_train, n_test, metrics row).
+
+    The horizons share one persisted, assembled frame and are fitted from
+    concurrent threads, so their Spark jobs run side by side.
+    """
     assembled = models.assemble(split).persist(StorageLevel.MEMORY_AND_DISK)
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
-    results = []
-    for h in HORIZONS:
+    budget = models.split_stats_budget_mb(spark) // len(HORIZONS)
+    make = models.forest_estimator if family == FOREST else models.boosted_estimator
+
+    def fit(h: int) -> tuple:
         label = f"target_day{h}"
         if n_train == 0:
-            results.append((h, None, n_train, n_test, None))
-            continue
-        estimator = (models.forest_estimator(label, **params) if family == FOREST
-                     else models.boosted_estimator(label, **params))
-        fitted = estimator.fit(train)
+            return (h, None, n_train, n_test, None)
+        fitted = make(label, memory_mb=max(16, budget), **params).fit(train)
         scored = _evaluate(fitted.transform(test), label).first()
-        results.append((h, fitted, n_train, n_test, scored))
-    assembled.unpersist()
+        return (h, fitted, n_train, n_test, scored)
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(HORIZONS)) as pool:
+            results = list(pool.map(fit, HORIZONS))
+    finally:
+        assembled.unpersist()
     return results
 
 

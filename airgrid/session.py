@@ -17,11 +17,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "airgrid") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE on, UI off."""
+                  app_name: str = "airgrid", driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI, AQE on, UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    runs); on a cluster the submit settings decide.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
