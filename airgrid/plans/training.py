@@ -9,18 +9,21 @@ optimistic; the winner is not refitted on all rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.operators import features, metrics, models
 from airgrid.operators.reconcile import usable_rows
 from airgrid.plans.observations import usable_observations
-from airgrid.plans.store import published_observations
+from airgrid.plans.store import input_tag, published_observations
 from airgrid.schema import FAMILIES, HORIZONS, KEY, MODEL_FEATURES
-from airgrid.session import run_dir
+from airgrid.session import run_dir, shared_dir
 from airgrid.sources import tables
 
 RIDGE, FOREST, BOOSTED = FAMILIES
@@ -98,30 +101,48 @@ def _evaluate(predicted: DataFrame, label: str) -> DataFrame:
     ).drop("_g")
 
 
-def _fit_trees(spark: SparkSession, split: DataFrame, family: str, **params) -> list[tuple]:
-    """Fit one tree ensemble per horizon; return (horizon, model, n_train, n_test, metrics row).
+ROWS_PER_PARTITION = 50_000
 
-    The horizons share one persisted, assembled frame and are fitted from
-    concurrent threads, so their Spark jobs run side by side.
+
+def _sized(frame: DataFrame, rows: int, spark: SparkSession) -> DataFrame:
+    """``frame`` in as many partitions as its row count needs, at most the parallelism.
+
+    Tree learners run several small jobs per level or round; with few rows
+    per partition, task overhead dominates, so small frames use few tasks.
     """
-    assembled = models.assemble(split).persist(StorageLevel.MEMORY_AND_DISK)
-    train = assembled.where(F.col("split") == "train")
-    test = assembled.where(F.col("split") == "test")
-    n_train, n_test = train.count(), test.count()
-    budget = models.split_stats_budget_mb(spark) // len(HORIZONS)
-    make = models.forest_estimator if family == FOREST else models.boosted_estimator
+    wanted = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
+    return frame.coalesce(wanted) if wanted < frame.rdd.getNumPartitions() else frame
 
-    def fit(h: int) -> tuple:
-        label = f"target_day{h}"
-        if n_train == 0:
-            return (h, None, n_train, n_test, None)
-        fitted = make(label, memory_mb=max(16, budget), **params).fit(train)
-        scored = _evaluate(fitted.transform(test), label).first()
-        return (h, fitted, n_train, n_test, scored)
 
+def _fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **params) -> list[tuple]:
+    """Fit one ensemble per (family, horizon); return (family, horizon, model, n_train, n_test, metrics).
+
+    All fits share one persisted, assembled frame and are submitted from
+    concurrent threads, so their Spark jobs run side by side.
+    """
+    assembled = models.assemble(split).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with ThreadPoolExecutor(max_workers=len(HORIZONS)) as pool:
-            results = list(pool.map(fit, HORIZONS))
+        n_train = assembled.where(F.col("split") == "train").count()
+        n_test = assembled.where(F.col("split") == "test").count()
+        sized = _sized(assembled, n_train + n_test, spark).persist(StorageLevel.MEMORY_AND_DISK)
+        train = sized.where(F.col("split") == "train")
+        test = sized.where(F.col("split") == "test")
+        jobs = [(family, h) for family in families for h in HORIZONS]
+        budget = max(16, models.split_stats_budget_mb(spark) // len(jobs))
+
+        def fit(job: tuple[str, int]) -> tuple:
+            family, h = job
+            label = f"target_day{h}"
+            if n_train == 0:
+                return (family, h, None, n_train, n_test, None)
+            make = models.forest_estimator if family == FOREST else models.boosted_estimator
+            fitted = make(label, memory_mb=budget, **params.get(family, {})).fit(train)
+            scored = _evaluate(fitted.transform(test), label).first()
+            return (family, h, fitted, n_train, n_test, scored)
+
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            results = list(pool.map(fit, jobs))
+        sized.unpersist()
     finally:
         assembled.unpersist()
     return results
@@ -132,20 +153,20 @@ def _tree_report(spark: SparkSession, results: list[tuple]) -> DataFrame:
              None if m is None or m["n"] == 0 else m["rmse"],
              None if m is None or m["n"] == 0 else m["mae"],
              None if m is None or m["n"] == 0 else m["r2"])
-            for h, _, n_train, n_test, m in results]
+            for _, h, _, n_train, n_test, m in results]
     return spark.createDataFrame(rows, "horizon INT, n_train BIGINT, n_test BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE")
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 200-tree regression forest per horizon, with holdout metrics."""
     split = split_frame(usable_observations(spark, data_dir))
-    return _tree_report(spark, _fit_trees(spark, split, FOREST))
+    return _tree_report(spark, _fit_trees(spark, split, [FOREST]))
 
 
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """300 rounds of gradient-boosted trees per horizon, with holdout metrics."""
     split = split_frame(usable_observations(spark, data_dir))
-    return _tree_report(spark, _fit_trees(spark, split, BOOSTED))
+    return _tree_report(spark, _fit_trees(spark, split, [BOOSTED]))
 
 
 LEADERBOARD_SCHEMA = "horizon INT, model STRING, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, is_best BOOLEAN"
@@ -172,11 +193,11 @@ def train_and_select(spark: SparkSession, obs: DataFrame, out: str,
             m = _evaluate(test.withColumn("prediction", ridge[label].prediction()), label).first()
             board.append((h, RIDGE, m))
             fitted_by[(h, RIDGE)] = ridge[label]
-    for family, params in [(FOREST, forest_params or {}), (BOOSTED, boosted_params or {})]:
-        for h, fitted, _, _, m in _fit_trees(spark, split, family, **params):
-            if fitted is not None:
-                board.append((h, family, m))
-                fitted_by[(h, family)] = fitted
+    params = {FOREST: forest_params or {}, BOOSTED: boosted_params or {}}
+    for family, h, fitted, _, _, m in _fit_trees(spark, split, [FOREST, BOOSTED], **params):
+        if fitted is not None:
+            board.append((h, family, m))
+            fitted_by[(h, family)] = fitted
     split.unpersist()
     winners = {}
     rows = []
@@ -207,9 +228,48 @@ def save_model(spark: SparkSession, model, path: str) -> None:
         model.write().overwrite().save(path)
 
 
+WINNERS_SCHEMA = "horizon INT, family STRING, path STRING, rmse DOUBLE, mae DOUBLE, r2 DOUBLE"
+RUNS_SCHEMA = "run_path STRING, finished_at TIMESTAMP"
+
+
+def training_root(spark: SparkSession, data_dir: str) -> str:
+    """Where training runs on ``data_dir``'s observations are kept."""
+    return f"{shared_dir(spark)}/airgrid/training/{input_tag(data_dir)}"
+
+
+def run_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Train and select on the published observations; record the run as finished.
+
+    A run writes its leaderboard, winners and models to its own folder, then
+    appends one row to the run index, so readers only ever see complete runs.
+    """
+    root = training_root(spark, data_dir)
+    out = f"{root}/{uuid.uuid4().hex}"
+    board, winners = train_and_select(spark, published_observations(spark, data_dir), out)
+    spark.createDataFrame([(h, fam, path, m["rmse"], m["mae"], m["r2"]) for h, (fam, path, m) in winners.items()],
+                          WINNERS_SCHEMA).write.mode("overwrite").parquet(f"{out}/winners")
+    spark.createDataFrame([(out, dt.datetime.now(dt.timezone.utc))], RUNS_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{root}/_runs")
+    return board, winners
+
+
+def latest_winners(spark: SparkSession, data_dir: str) -> dict | None:
+    """Winners of the newest finished training run on ``data_dir``, if any."""
+    try:
+        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{training_root(spark, data_dir)}/_runs")
+    except AnalysisException:
+        return None
+    newest = runs.orderBy(F.col("finished_at").desc()).first()
+    if newest is None:
+        return None
+    rows = spark.read.schema(WINNERS_SCHEMA).parquet(f"{newest['run_path']}/winners").collect()
+    return {r["horizon"]: (r["family"], r["path"], {"rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"]})
+            for r in rows}
+
+
 def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of ridge, forest and boosted models per horizon, best flagged."""
-    board, _ = train_and_select(spark, published_observations(spark, data_dir), run_dir(spark, "training"))
+    board, _ = run_training(spark, data_dir)
     return board
 
 
@@ -228,9 +288,15 @@ def registry_rows(spark: SparkSession, saved: DataFrame, winners: dict) -> DataF
 
 
 def register_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each horizon's winner recorded as a new registry version."""
+    """Each horizon's winner recorded as a new registry version.
+
+    Uses the newest finished training run on this input, training first when
+    there is none.
+    """
     out = run_dir(spark, "registry")
-    _, winners = train_and_select(spark, published_observations(spark, data_dir), out)
+    winners = latest_winners(spark, data_dir)
+    if winners is None:
+        _, winners = run_training(spark, data_dir)
     new = registry_rows(spark, tables.saved_models(spark, data_dir), winners)
     new.write.mode("append").parquet(f"{out}/registry")
     return spark.read.parquet(f"{out}/registry")
