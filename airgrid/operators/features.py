@@ -2,9 +2,18 @@
 
 Offsets count rows, not hours: rows are dropped before the windows and
 nothing resamples, so after a gap a 24-row lag reaches further back than 24
-hours. Every window is partitioned by series_id and ordered by timestamp;
-all feature columns of one frame share a single window specification, so
-they plan as one exchange, one sort and one window node.
+hours. All feature columns of one frame share a single window specification,
+so they plan as one exchange, one sort and one window node.
+
+A single site can hold a large share of all rows, so windows are not
+partitioned by series alone. Each row first gets its position in its series
+without a per-series sort: rows are counted per (series, hour), the counts
+are turned into offsets by a running sum over the (small) table of hours,
+and positions inside an hour come from a window over that hour only. Rows
+are then cut into blocks of ``BLOCK_ROWS`` positions; each block also
+receives copies of the rows its windows reach into (71 before, 72 after),
+the window runs per (series, block), and only each block's own rows are kept.
+The result equals the plain per-series window.
 """
 
 from __future__ import annotations
@@ -60,9 +69,63 @@ def lead_columns(w) -> dict[str, Column]:
     return {name: F.lead("aqi", k).over(w) for name, k in LEADS.items()}
 
 
-def with_features(usable: DataFrame, targets: bool, partition: list[str] | None = None) -> DataFrame:
+BLOCK_ROWS = 100_000
+POSITION_BUCKET = "hour"
+
+
+def positions(df: DataFrame, name: str = "row_idx") -> DataFrame:
+    """``df`` with the 0-based position of each row in its series by time.
+
+    Computed without sorting a whole series in one task: per-(series, hour)
+    counts become offsets through a running sum over hours, and rows are
+    numbered within their hour.
+    """
+    bucket = F.date_trunc(POSITION_BUCKET, F.col(TIME)).alias("_bucket")
+    with_bucket = df.withColumn("_bucket", bucket)
+    counts = with_bucket.groupBy(SERIES, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(SERIES).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy(SERIES, "_bucket").orderBy(TIME)
+    numbered = with_bucket.join(offsets, [SERIES, "_bucket"]).withColumn(
+        name, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
+    return numbered.drop("_bucket", "_offset")
+
+
+def _with_halo(numbered: DataFrame, block_rows: int, after: int) -> DataFrame:
+    """Rows tagged with their block, plus copies serving as neighbours' context.
+
+    One ``explode`` per row emits its own block and, near a block edge, the
+    neighbouring block whose windows reach it, so the input is read once.
+    """
+    block = F.floor(F.col("_pos") / block_rows).cast("bigint")
+    pos_in_block = F.col("_pos") - block * block_rows
+    own = F.struct(block.alias("_block"), F.lit(True).alias("_home"))
+    next_block = F.when(pos_in_block >= block_rows - REACH_BEFORE,
+                        F.struct((block + 1).alias("_block"), F.lit(False).alias("_home")))
+    targets = [own, next_block]
+    if after:
+        targets.append(F.when(pos_in_block < after,
+                              F.struct((block - 1).alias("_block"), F.lit(False).alias("_home"))))
+    tagged = numbered.withColumn("_t", F.explode(F.filter(F.array(*targets), lambda t: t.isNotNull())))
+    return tagged.withColumn("_block", F.col("_t._block")).withColumn("_home", F.col("_t._home")).drop("_t")
+
+
+def with_features(usable: DataFrame, targets: bool, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Usable rows with the ten derived features, and the three targets if asked."""
-    w = series_window(partition)
+    if block_rows < max(REACH_BEFORE, REACH_AFTER):
+        raise ValueError(f"blocks must hold at least {max(REACH_BEFORE, REACH_AFTER)} rows")
+    numbered = positions(usable, "_pos")
+    blocks = _with_halo(numbered, block_rows, REACH_AFTER if targets else 0)
+    w = Window.partitionBy(SERIES, "_block").orderBy("_pos")
+    cols = {**lag_columns(w), **rolling_columns(w), **change_columns(w)}
+    if targets:
+        cols.update(lead_columns(w))
+    return blocks.withColumns(cols).where(F.col("_home")).drop("_pos", "_block", "_home")
+
+
+def with_features_per_series(usable: DataFrame, targets: bool) -> DataFrame:
+    """The same features with one plain window per series (small inputs)."""
+    w = series_window()
     cols = {**lag_columns(w), **rolling_columns(w), **change_columns(w)}
     if targets:
         cols.update(lead_columns(w))
@@ -85,9 +148,13 @@ def recent_rows(usable: DataFrame, rows: int = 82) -> DataFrame:
 
 
 def serving_features(usable: DataFrame, rows: int = 82) -> DataFrame:
-    """Features computed within each series' newest rows only, complete rows kept."""
+    """Features computed within each series' newest rows only, complete rows kept.
+
+    The tail holds at most ``rows`` rows per series, so one window per series
+    is bounded.
+    """
     tail = recent_rows(usable, rows)
-    return with_features(tail, targets=False).select(*SERVING_COLUMNS).na.drop(how="any")
+    return with_features_per_series(tail, targets=False).select(*SERVING_COLUMNS).na.drop(how="any")
 
 
 def latest_complete_row(serving: DataFrame, series: DataFrame) -> DataFrame:
@@ -104,19 +171,22 @@ def latest_complete_row(serving: DataFrame, series: DataFrame) -> DataFrame:
 
 def time_order(df: DataFrame) -> DataFrame:
     """0-based position of each row among its series' rows by ascending time."""
-    return df.withColumn("row_idx", (F.row_number().over(series_window()) - 1).cast("bigint"))
+    return positions(df, "row_idx")
 
 
 def chronological_split(frame: DataFrame, train_fraction: float = 0.8) -> DataFrame:
-    """First floor(0.8 n) rows of each series are 'train', the rest 'test'."""
-    w = series_window()
-    n = F.count(F.lit(1)).over(Window.partitionBy(SERIES))
-    idx = (F.row_number().over(w) - 1).cast("bigint")
+    """First floor(0.8 n) rows of each series are 'train', the rest 'test'.
+
+    ``n`` comes from a grouped count, positions from ``positions``, so no
+    task holds a whole series.
+    """
     numerator = round(train_fraction * 10)
-    cut = F.floor(n * numerator / 10)
-    return frame.withColumn("row_idx", idx).withColumn(
+    sizes = frame.groupBy(SERIES).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = positions(frame, "row_idx").join(sizes, SERIES)
+    cut = F.floor(F.col("_n") * numerator / 10)
+    return numbered.withColumn(
         "split", F.when(F.col("row_idx") < cut, F.lit("train")).otherwise(F.lit("test"))
-    )
+    ).drop("_n")
 
 
 def feature_array(features: list[str]) -> Column:

@@ -115,3 +115,20 @@ def test_training_and_serving_agree_on_shared_rows(spark):
     for t, r in serve.items():
         assert r["aqi_roll_mean_72h"] == full[t]["aqi_roll_mean_72h"]
         assert r["aqi_lag_24h"] == full[t]["aqi_lag_24h"]
+
+
+def test_blocked_windows_equal_one_window_per_series(spark):
+    df = _usable(ramp(spark, 420, null_aqi={150, 333}).unionByName(ramp(spark, 90, series="T")))
+    plain = features.with_features_per_series(df, targets=True).collect()
+    for block in (73, 100, 1000):
+        blocked = features.with_features(df, targets=True, block_rows=block).select(*df.columns, *[
+            c for c in plain[0].asDict() if c not in df.columns]).collect()
+        assert sorted(blocked) == sorted(plain)
+
+
+def test_positions_match_a_per_series_row_number(spark):
+    df = _usable(ramp(spark, 300).unionByName(ramp(spark, 50, series="T")))
+    got = {(r["series_id"], r["timestamp"]): r["row_idx"] for r in features.positions(df).collect()}
+    for series, n in (("S", 300), ("T", 50)):
+        ordered = sorted(t for s, t in got if s == series)
+        assert [got[(series, t)] for t in ordered] == list(range(n))
