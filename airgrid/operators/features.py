@@ -73,22 +73,30 @@ BLOCK_ROWS = 100_000
 POSITION_BUCKET = "hour"
 
 
-def positions(df: DataFrame, name: str = "row_idx") -> DataFrame:
+def positions(df: DataFrame, name: str = "row_idx", total: str | None = None) -> DataFrame:
     """``df`` with the 0-based position of each row in its series by time.
 
-    Computed without sorting a whole series in one task: per-(series, hour)
-    counts become offsets through a running sum over hours, and rows are
-    numbered within their hour.
+    Computed without sorting a whole series in one task: a window over each
+    (series, hour) gives a row's index inside its hour and the hour's size;
+    the sizes, one row per hour, become offsets through a running sum over
+    hours, and are joined back. Both uses start from the same shuffle, which
+    Spark reuses, so the input is read once. With ``total`` the series' row
+    count is added under that name.
     """
-    bucket = F.date_trunc(POSITION_BUCKET, F.col(TIME)).alias("_bucket")
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(SERIES, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    hour = Window.partitionBy(SERIES, "_bucket")
+    windowed = (df.withColumn("_bucket", F.date_trunc(POSITION_BUCKET, F.col(TIME)))
+                .withColumn("_in", F.row_number().over(hour.orderBy(TIME)) - 1)
+                .withColumn("_n", F.count(F.lit(1)).over(hour)))
+    sizes = windowed.where(F.col("_in") == 0).select(SERIES, "_bucket", "_n")
     before = Window.partitionBy(SERIES).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy(SERIES, "_bucket").orderBy(TIME)
-    numbered = with_bucket.join(offsets, [SERIES, "_bucket"]).withColumn(
-        name, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
-    return numbered.drop("_bucket", "_offset")
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keep = [SERIES, "_bucket", "_offset"]
+    if total:
+        offsets = offsets.withColumn(total, F.sum("_n").over(Window.partitionBy(SERIES)))
+        keep.append(total)
+    numbered = windowed.drop("_n").join(offsets.select(*keep), [SERIES, "_bucket"])
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_in")).cast("bigint")) \
+        .drop("_bucket", "_offset", "_in")
 
 
 def _with_halo(numbered: DataFrame, block_rows: int, after: int) -> DataFrame:
@@ -177,12 +185,11 @@ def time_order(df: DataFrame) -> DataFrame:
 def chronological_split(frame: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """First floor(0.8 n) rows of each series are 'train', the rest 'test'.
 
-    ``n`` comes from a grouped count, positions from ``positions``, so no
-    task holds a whole series.
+    ``n`` and the positions both come from ``positions``, so no task holds
+    a whole series.
     """
     numerator = round(train_fraction * 10)
-    sizes = frame.groupBy(SERIES).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = positions(frame, "row_idx").join(sizes, SERIES)
+    numbered = positions(frame, "row_idx", total="_n")
     cut = F.floor(F.col("_n") * numerator / 10)
     return numbered.withColumn(
         "split", F.when(F.col("row_idx") < cut, F.lit("train")).otherwise(F.lit("test"))

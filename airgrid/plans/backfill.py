@@ -8,6 +8,7 @@ status report and the history table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgrid.operators import backfill as ops
 from airgrid.session import run_dir
@@ -51,7 +52,8 @@ def write_backfill(spark: SparkSession, payloads: DataFrame, status_path: str, h
     status.write.mode("overwrite").parquet(status_path)
     written_status = spark.read.parquet(status_path)
     history = ops.backfill_rows(ops.weather_air_join(payloads, written_status))
-    if history.isEmpty():
+    expected = written_status.where(F.col("status") == "ok").agg(F.sum("rows")).first()[0]
+    if not expected:
         return history
     history.write.mode("overwrite").partitionBy("chunk_start").parquet(history_path)
     return spark.read.parquet(history_path).select(*history.columns)

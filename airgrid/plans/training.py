@@ -90,8 +90,12 @@ def _ridge_rows(spark: SparkSession, fitted: dict[str, models.LinearModel]) -> D
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients per horizon on the pooled training split (penalty 1)."""
-    train = split_frame(usable_observations(spark, data_dir)).where(F.col("split") == "train")
-    fitted = models.fit_ridge(train, [f"target_day{h}" for h in HORIZONS])
+    train = split_frame(usable_observations(spark, data_dir)).where(F.col("split") == "train") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = models.fit_ridge(train, [f"target_day{h}" for h in HORIZONS])
+    finally:
+        train.unpersist()
     return _ridge_rows(spark, fitted)
 
 
