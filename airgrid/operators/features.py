@@ -21,17 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrid.schema import (
-    DERIVED_FEATURES,
-    HORIZON_ROWS,
-    KEY,
-    OBSERVATION_COLUMNS,
-    SERIES,
-    SERVING_COLUMNS,
-    TARGETS,
-    TIME,
-    TRAINING_COLUMNS,
-)
+from airgrid.schema import HORIZON_ROWS, SERIES, SERVING_COLUMNS, TIME, TRAINING_COLUMNS
 
 LAGS = {"aqi_lag_1h": ("aqi", 1), "aqi_lag_3h": ("aqi", 3), "aqi_lag_24h": ("aqi", 24),
         "pressure_lag_24h": ("pressure", 24)}
@@ -44,8 +34,8 @@ REACH_BEFORE = max(max(ROLLING.values()) - 1, max(k for _, k in LAGS.values()))
 REACH_AFTER = max(LEADS.values())
 
 
-def series_window(partition: list[str] | None = None):
-    return Window.partitionBy(*(partition or [SERIES])).orderBy(TIME)
+def series_window():
+    return Window.partitionBy(SERIES).orderBy(TIME)
 
 
 def lag_columns(w) -> dict[str, Column]:

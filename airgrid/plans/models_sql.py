@@ -58,6 +58,22 @@ SELECT h.horizon, m.model_id, CAST(coalesce(a.n, 0) AS BIGINT) AS n,
 FROM h LEFT JOIN latest_models m ON m.horizon = h.horizon LEFT JOIN agg a ON a.horizon = h.horizon
 """
 
+SERIES_FORECAST_ACCURACY_SQL = f"""
+WITH {SCORED_CTE},
+agg AS (
+    SELECT series_id, horizon, model_id, count(*) AS n, count(prediction - actual) AS k,
+           sum((prediction - actual) * (prediction - actual)) AS sse,
+           avg(abs(prediction - actual)) AS mae,
+           var_pop(CASE WHEN prediction IS NOT NULL THEN actual END) AS v
+    FROM scored WHERE split = 'test' GROUP BY series_id, horizon, model_id
+)
+SELECT series_id, CAST(horizon AS INTEGER) AS horizon, model_id, CAST(n AS BIGINT) AS n,
+       CASE WHEN k > 0 THEN sqrt(sse / k) END AS rmse,
+       CASE WHEN k > 0 THEN mae END AS mae,
+       CASE WHEN k > 0 AND v * k > 0 THEN 1 - sse / (v * k) END AS r2
+FROM agg
+"""
+
 BEST_MODEL_SQL = """
 SELECT horizon, model_id, name, version, family, rmse FROM (
     SELECT *, row_number() OVER (PARTITION BY horizon ORDER BY rmse,

@@ -22,7 +22,7 @@ from airgrid.operators import features, metrics, models
 from airgrid.operators.reconcile import usable_rows
 from airgrid.plans.observations import usable_observations
 from airgrid.plans.store import input_tag, published_observations
-from airgrid.schema import FAMILIES, HORIZONS, KEY, MODEL_FEATURES
+from airgrid.schema import FAMILIES, HORIZONS, KEY
 from airgrid.session import run_dir, shared_dir
 from airgrid.sources import tables
 
@@ -67,6 +67,19 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "horizon", "model_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rmse", "mae", "r2")
 
 
+def series_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout n, RMSE, MAE and R-squared per series and horizon of the newest registered models.
+
+    The pooled metrics hide sites the shared model serves badly; this splits
+    them by series. Rows exist for every (series, horizon) with test rows.
+    """
+    loaded = models.load_horizon_models(tables.saved_models(spark, data_dir), HORIZONS)
+    scored = _scored_long(split_frame(usable_observations(spark, data_dir)), loaded)
+    test = scored.where(F.col("split") == "test")
+    return metrics.regression_metrics(test, ["series_id", "horizon", "model_id"]).select(
+        "series_id", "horizon", "model_id", "n", "rmse", "mae", "r2")
+
+
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per horizon, the registered model with the lowest recorded RMSE."""
     return models.best_recorded(tables.saved_models(spark, data_dir))
