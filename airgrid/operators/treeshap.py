@@ -1,0 +1,191 @@
+"""Path-dependent TreeSHAP for Spark ML tree ensembles.
+
+For each explained row, phi_j is the Shapley value of feature j for the
+function "expected tree output given the features in S", where missing
+features are integrated out by following both children weighted by their
+training cover (Lundberg, Erion and Lee, arXiv:1802.03888, Algorithm 2).
+The base value plus the sum of phi equals the model's prediction.
+
+The trees are read from the saved model's node table (its layout is the
+only Spark-internal detail used here, kept in ``read_ensemble``). The node
+arrays are small, broadcast once, and the rows are explained in
+``mapInPandas`` batches; inside a batch the algorithm runs once per tree for
+all rows together, since every row visits every node and only the "does this
+row go this way" fractions differ between rows.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass
+class Tree:
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
+    weight: float
+
+
+def read_ensemble(spark: SparkSession, path: str) -> list[Tree]:
+    """The trees of a saved forest or boosted model with their ensemble weights.
+
+    A forest averages its trees, so each gets weight 1/T; boosting sums them
+    with the saved tree weights.
+    """
+    meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
+    ).toPandas()
+    weights = spark.read.parquet(f"{path}/treesMetadata").toPandas()
+    weight_of = dict(zip(weights.iloc[:, 0], weights.iloc[:, 2]))
+    forest = "RandomForest" in meta.get("class", "")
+    count = nodes["treeID"].nunique()
+    trees = []
+    for tree_id, part in nodes.groupby("treeID"):
+        part = part.sort_values("id")
+        size = int(part["id"].max()) + 1
+        arrays = {k: np.full(size, -1, dtype=np.int64) for k in ("left", "right", "feature")}
+        threshold, value, cover = np.zeros(size), np.zeros(size), np.zeros(size)
+        idx = part["id"].to_numpy()
+        arrays["left"][idx] = part["leftChild"].to_numpy()
+        arrays["right"][idx] = part["rightChild"].to_numpy()
+        arrays["feature"][idx] = part["feature"].fillna(-1).to_numpy()
+        threshold[idx] = part["threshold"].fillna(0.0).to_numpy()
+        value[idx] = part["prediction"].to_numpy()
+        cover[idx] = part["cover"].to_numpy()
+        w = 1.0 / count if forest else float(weight_of[tree_id])
+        trees.append(Tree(arrays["left"], arrays["right"], arrays["feature"], threshold, value, cover, w))
+    return trees
+
+
+def _expected(tree: Tree, node: int = 0) -> float:
+    if tree.left[node] < 0:
+        return float(tree.value[node])
+    l, r = tree.left[node], tree.right[node]
+    return (tree.cover[l] * _expected(tree, l) + tree.cover[r] * _expected(tree, r)) / tree.cover[node]
+
+
+def _extend(path: list, zero: float, one: np.ndarray, feature: int, n: int) -> list:
+    depth = len(path)
+    path = [[d, z, o, w.copy()] for d, z, o, w in path]
+    path.append([feature, zero, one, np.ones(n) if depth == 0 else np.zeros(n)])
+    for i in range(depth - 1, -1, -1):
+        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
+        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
+    return path
+
+
+def _unwind(path: list, i: int) -> list:
+    path = [[d, z, o, w.copy()] for d, z, o, w in path]
+    last = len(path) - 1
+    one, zero = path[i][2], path[i][1]
+    hot = one != 0
+    safe_one = np.where(hot, one, 1.0)
+    carry = path[last][3].copy()
+    for j in range(last - 1, -1, -1):
+        before = path[j][3]
+        if_hot = carry * (last + 1) / ((j + 1) * safe_one)
+        if_cold = before * (last + 1) / (zero * (last - j))
+        path[j][3] = np.where(hot, if_hot, if_cold)
+        carry = np.where(hot, before - path[j][3] * zero * (last - j) / (last + 1), carry)
+    for j in range(i, last):
+        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
+    path.pop()
+    return path
+
+
+def _unwound_sum(path: list, i: int) -> np.ndarray:
+    last = len(path) - 1
+    one, zero = path[i][2], path[i][1]
+    hot = one != 0
+    safe_one = np.where(hot, one, 1.0)
+    total_hot = np.zeros_like(one, dtype=float)
+    total_cold = np.zeros_like(one, dtype=float)
+    carry = path[last][3].copy()
+    for j in range(last - 1, -1, -1):
+        tmp = carry * (last + 1) / ((j + 1) * safe_one)
+        total_hot += tmp
+        carry = path[j][3] - tmp * zero * (last - j) / (last + 1)
+        total_cold += path[j][3] * (last + 1) / (zero * (last - j))
+    return np.where(hot, total_hot, total_cold)
+
+
+def tree_shap(tree: Tree, x: np.ndarray) -> np.ndarray:
+    """phi of one tree for every row of ``x`` (rows x features)."""
+    n, p = x.shape
+    phi = np.zeros((n, p))
+
+    def recurse(node: int, path: list, zero: float, one: np.ndarray, feature: int) -> None:
+        path = _extend(path, zero, one, feature, n)
+        if tree.left[node] < 0:
+            for i in range(1, len(path)):
+                w = _unwound_sum(path, i)
+                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * tree.value[node]
+            return
+        split = int(tree.feature[node])
+        goes_left = (x[:, split] <= tree.threshold[node]).astype(float)
+        in_zero, in_one = 1.0, np.ones(n)
+        for k in range(1, len(path)):
+            if path[k][0] == split:
+                in_zero, in_one = path[k][1], path[k][2]
+                path = _unwind(path, k)
+                break
+        l, r = tree.left[node], tree.right[node]
+        recurse(l, path, in_zero * tree.cover[l] / tree.cover[node], in_one * goes_left, split)
+        recurse(r, path, in_zero * tree.cover[r] / tree.cover[node], in_one * (1.0 - goes_left), split)
+
+    recurse(0, [], 1.0, np.ones(n), -1)
+    return phi
+
+
+def ensemble_shap(trees: list[Tree], x: np.ndarray) -> tuple[float, np.ndarray]:
+    """Base value and phi (rows x features) of a weighted sum of trees."""
+    base = sum(t.weight * _expected(t) for t in trees)
+    phi = np.zeros(x.shape)
+    for t in trees:
+        phi += t.weight * tree_shap(t, x)
+    return base, phi
+
+
+ATTRIBUTION_DDL = ("horizon INT, series_id STRING, timestamp TIMESTAMP_NTZ, feature STRING, value DOUBLE, "
+                   "phi DOUBLE, base DOUBLE")
+
+
+def tree_attribution_rows(spark: SparkSession, sample: DataFrame, trees: list[Tree], features: list[str],
+                          horizon: int) -> DataFrame:
+    """Long rows (horizon, series_id, timestamp, feature, value, phi, base) for sampled rows."""
+    shared = spark.sparkContext.broadcast(trees)
+    names = list(features)
+
+    def explain(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[names].to_numpy(dtype=float)
+            base, phi = ensemble_shap(shared.value, x)
+            n = len(pdf)
+            yield pd.DataFrame({
+                "horizon": np.full(n * len(names), horizon, dtype=np.int32),
+                "series_id": np.repeat(pdf["series_id"].to_numpy(), len(names)),
+                "timestamp": np.repeat(pdf["timestamp"].to_numpy(), len(names)),
+                "feature": np.tile(np.array(names, dtype=object), n),
+                "value": x.reshape(-1),
+                "phi": phi.reshape(-1),
+                "base": np.full(n * len(names), base),
+            })
+
+    rows = sample.select("series_id", "timestamp", *[F.col(c).cast("double").alias(c) for c in names])
+    return rows.mapInPandas(explain, ATTRIBUTION_DDL)

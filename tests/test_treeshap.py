@@ -1,0 +1,87 @@
+"""Path-dependent TreeSHAP against brute-force Shapley values on small trees."""
+
+from __future__ import annotations
+
+import itertools
+import math
+
+import numpy as np
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
+from airgrid.operators.treeshap import ensemble_shap, read_ensemble, tree_attribution_rows
+
+FEATURES = ["a", "b", "c", "d"]
+
+
+def _data(spark, n=300, seed=3):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 4))
+    y = 2 * x[:, 0] + np.where(x[:, 1] > 0, 3.0, -1.0) * x[:, 2] + 0.1 * rng.normal(size=n)
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)],
+                               "a double, b double, c double, d double, y double")
+    return VectorAssembler(inputCols=FEATURES, outputCol="f").transform(df), x
+
+
+def _conditional(tree, row, subset, node=0):
+    if tree.left[node] < 0:
+        return tree.value[node]
+    f = int(tree.feature[node])
+    l, r = tree.left[node], tree.right[node]
+    if f in subset:
+        return _conditional(tree, row, subset, l if row[f] <= tree.threshold[node] else r)
+    return (tree.cover[l] * _conditional(tree, row, subset, l)
+            + tree.cover[r] * _conditional(tree, row, subset, r)) / tree.cover[node]
+
+
+def _brute_force(trees, row):
+    p = len(row)
+    phi = np.zeros(p)
+    for j in range(p):
+        others = [k for k in range(p) if k != j]
+        for size in range(p):
+            for subset in itertools.combinations(others, size):
+                weight = math.factorial(size) * math.factorial(p - size - 1) / math.factorial(p)
+                with_j = sum(t.weight * _conditional(t, row, set(subset) | {j}) for t in trees)
+                without = sum(t.weight * _conditional(t, row, set(subset)) for t in trees)
+                phi[j] += weight * (with_j - without)
+    return phi
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_matches_brute_force_and_adds_up(spark, tmp_path, kind):
+    df, x = _data(spark)
+    if kind == "forest":
+        model = RandomForestRegressor(featuresCol="f", labelCol="y", numTrees=3, maxDepth=4, seed=5,
+                                      featureSubsetStrategy="all").fit(df)
+    else:
+        model = GBTRegressor(featuresCol="f", labelCol="y", maxIter=4, maxDepth=3, seed=5).fit(df)
+    path = str(tmp_path / kind)
+    model.write().overwrite().save(path)
+    trees = read_ensemble(spark, path)
+    rows = x[:12]
+    base, phi = ensemble_shap(trees, rows)
+    predictions = np.array([r["prediction"] for r in model.transform(df.limit(12)).select("prediction").collect()])
+    assert np.allclose(base + phi.sum(axis=1), predictions, atol=1e-8)
+    for i in range(4):
+        assert np.allclose(phi[i], _brute_force(trees, rows[i]), atol=1e-8)
+
+
+def test_attribution_rows_from_spark(spark, tmp_path):
+    df, x = _data(spark, n=120)
+    model = RandomForestRegressor(featuresCol="f", labelCol="y", numTrees=2, maxDepth=3, seed=1).fit(df)
+    path = str(tmp_path / "rf")
+    model.write().overwrite().save(path)
+    trees = read_ensemble(spark, path)
+    sample = df.selectExpr("'S' AS series_id", "timestamp_ntz '2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, "
+                           "cast(a * 1000 AS int) + 5000, 0, 0) AS timestamp", *FEATURES)
+    rows = tree_attribution_rows(spark, sample, trees, FEATURES, horizon=2).collect()
+    assert len(rows) == 120 * 4 and {r["horizon"] for r in rows} == {2}
+    predictions = {r[0]: r[1] for r in model.transform(df).selectExpr("a", "prediction").collect()}
+    for start in range(0, len(rows), len(FEATURES)):
+        group = rows[start:start + len(FEATURES)]
+        assert [g["feature"] for g in group] == FEATURES
+        a = group[0]["value"]
+        total = group[0]["base"] + sum(g["phi"] for g in group)
+        assert total == pytest.approx(predictions[a], abs=1e-8)
