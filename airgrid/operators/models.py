@@ -74,6 +74,7 @@ class HorizonModel:
     model_id: int | None
     family: str | None
     linear: LinearModel | None
+    path: str | None = None
 
 
 def load_horizon_models(saved: DataFrame, horizons: list[int]) -> dict[int, HorizonModel]:
@@ -83,13 +84,13 @@ def load_horizon_models(saved: DataFrame, horizons: list[int]) -> dict[int, Hori
     brought to the driver to become literal scoring expressions.
     """
     rows = latest_by_horizon(saved).where(F.col("horizon").isin(horizons)).select(
-        "horizon", "model_id", "family", "intercept", "coefficients", "feature_names").collect()
+        "horizon", "model_id", "family", "intercept", "coefficients", "feature_names", "path").collect()
     found = {}
     for r in rows:
         linear = None
         if r["coefficients"] is not None and r["feature_names"] is not None and r["intercept"] is not None:
             linear = LinearModel(float(r["intercept"]), tuple(r["coefficients"]), tuple(r["feature_names"]))
-        found[int(r["horizon"])] = HorizonModel(int(r["horizon"]), r["model_id"], r["family"], linear)
+        found[int(r["horizon"])] = HorizonModel(int(r["horizon"]), r["model_id"], r["family"], linear, r["path"])
     return {h: found.get(h, HorizonModel(h, None, None, None)) for h in horizons}
 
 

@@ -17,10 +17,12 @@ row go this way" fractions differ between rows.
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,16 +168,23 @@ ATTRIBUTION_DDL = ("horizon INT, series_id STRING, timestamp TIMESTAMP_NTZ, feat
 
 def tree_attribution_rows(spark: SparkSession, sample: DataFrame, trees: list[Tree], features: list[str],
                           horizon: int) -> DataFrame:
-    """Long rows (horizon, series_id, timestamp, feature, value, phi, base) for sampled rows."""
-    shared = spark.sparkContext.broadcast(trees)
+    """Long rows (horizon, series_id, timestamp, feature, value, phi, base) for sampled rows.
+
+    This module is shipped to the Python workers by value, so executors need
+    no installed copy of the package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    shared = spark.sparkContext.broadcast([
+        (t.left, t.right, t.feature, t.threshold, t.value, t.cover, t.weight) for t in trees])
     names = list(features)
 
     def explain(batches):
+        ensemble = [Tree(*arrays) for arrays in shared.value]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[names].to_numpy(dtype=float)
-            base, phi = ensemble_shap(shared.value, x)
+            base, phi = ensemble_shap(ensemble, x)
             n = len(pdf)
             yield pd.DataFrame({
                 "horizon": np.full(n * len(names), horizon, dtype=np.int32),

@@ -4,21 +4,26 @@ The sample is a fixed function of the rows and a seed: rows are ordered by
 a seeded hash of their key and the first ``min(1000, n)`` are taken, which
 Spark plans as a per-task top-k, so no task ever holds more than 1000 rows.
 Linear models are explained exactly relative to the sample mean
-(phi_j = w_j (x_j - mean_j)); tree models with path-dependent TreeSHAP.
+(phi_j = w_j (x_j - mean_j)); tree models with path-dependent TreeSHAP (``airgrid.operators.treeshap``).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgrid.operators import features
 from airgrid.operators.models import HorizonModel, load_horizon_models
+from airgrid.operators.treeshap import read_ensemble, tree_attribution_rows
+from airgrid.plans import training
 from airgrid.plans.observations import usable_observations
-from airgrid.schema import HORIZONS, KEY
+from airgrid.schema import FAMILIES, HORIZONS, KEY, MODEL_FEATURES
 from airgrid.session import run_dir
 from airgrid.sources import tables
 
+TREE_FAMILIES = FAMILIES[1:]
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
 
@@ -82,17 +87,73 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance(linear_attributions(spark, data_dir))
 
 
+def _tree_parts(spark: SparkSession, sample: DataFrame, paths: dict[int, str]) -> list[DataFrame]:
+    parts = []
+    for h, path in sorted(paths.items()):
+        trees = read_ensemble(spark, path)
+        parts.append(tree_attribution_rows(spark, sample, trees, MODEL_FEATURES, h).drop("base"))
+    return parts
+
+
+def _loadable_tree_paths(spark: SparkSession, loaded: dict[int, HorizonModel]) -> dict[int, str]:
+    """Tree-family models whose saved artefact can be read."""
+    found = {}
+    for h, model in loaded.items():
+        if model.linear is None and model.family in TREE_FAMILIES and model.path:
+            try:
+                spark.read.text(f"{model.path}/metadata").first()
+            except AnalysisException:
+                continue
+            found[h] = model.path
+    return found
+
+
 def explain_models(spark: SparkSession, frame: DataFrame, loaded: dict[int, HorizonModel], out: str) -> DataFrame:
-    """Sample, attribute with the explainer matching each model, rank, and write both tables."""
-    sample = sample_rows(frame)
-    rows = linear_attribution_rows(sample, loaded)
-    attributions = rows if rows is not None else _empty_attributions(spark)
+    """Sample, attribute with the explainer matching each model, rank, and write both tables.
+
+    Linear models get exact linear attributions; forest and boosted models
+    path-dependent TreeSHAP when their saved artefact can be read. Horizons
+    whose model cannot be loaded are left out.
+    """
+    sample = sample_rows(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = []
+    linear = linear_attribution_rows(sample, loaded)
+    if linear is not None:
+        parts.append(linear)
+    parts.extend(_tree_parts(spark, sample, _loadable_tree_paths(spark, loaded)))
+    attributions = _empty_attributions(spark)
+    for p in parts:
+        attributions = attributions.unionByName(p)
     attributions.write.mode("overwrite").parquet(f"{out}/attributions")
+    sample.unpersist()
     ranked = importance(spark.read.parquet(f"{out}/attributions"))
     ranked.write.mode("overwrite").parquet(f"{out}/importance")
     return spark.read.parquet(f"{out}/importance")
 
 
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path-dependent Shapley values of each horizon's 200-tree forest over the explanation sample.
+
+    The forests are fitted as ``fit_forest`` fits them, saved, read back as
+    node tables and explained row batch by row batch on the executors.
+    """
+    usable = usable_observations(spark, data_dir)
+    out = run_dir(spark, "tree_attributions")
+    fitted = training.fit_trees(spark, training.split_frame(usable), [training.FOREST])
+    paths = {}
+    for _, h, model, _, _, _ in fitted:
+        if model is not None:
+            paths[h] = f"{out}/models/target_day{h}"
+            model.write().overwrite().save(paths[h])
+    sample = sample_rows(features.training_frame(usable)).persist(StorageLevel.MEMORY_AND_DISK)
+    attributions = _empty_attributions(spark)
+    for part in _tree_parts(spark, sample, paths):
+        attributions = attributions.unionByName(part)
+    attributions.write.mode("overwrite").parquet(f"{out}/attributions")
+    sample.unpersist()
+    return spark.read.parquet(f"{out}/attributions")
+
+
 def explain_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's registered model explained over the sampled training rows."""
     loaded = load_horizon_models(tables.saved_models(spark, data_dir), HORIZONS)

@@ -131,7 +131,7 @@ def _sized(frame: DataFrame, rows: int, spark: SparkSession) -> DataFrame:
     return frame.coalesce(wanted) if wanted < frame.rdd.getNumPartitions() else frame
 
 
-def _fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **params) -> list[tuple]:
+def fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **params) -> list[tuple]:
     """Fit one ensemble per (family, horizon); return (family, horizon, model, n_train, n_test, metrics).
 
     All fits share one persisted, assembled frame and are submitted from
@@ -177,13 +177,13 @@ def _tree_report(spark: SparkSession, results: list[tuple]) -> DataFrame:
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 200-tree regression forest per horizon, with holdout metrics."""
     split = split_frame(usable_observations(spark, data_dir))
-    return _tree_report(spark, _fit_trees(spark, split, [FOREST]))
+    return _tree_report(spark, fit_trees(spark, split, [FOREST]))
 
 
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """300 rounds of gradient-boosted trees per horizon, with holdout metrics."""
     split = split_frame(usable_observations(spark, data_dir))
-    return _tree_report(spark, _fit_trees(spark, split, [BOOSTED]))
+    return _tree_report(spark, fit_trees(spark, split, [BOOSTED]))
 
 
 LEADERBOARD_SCHEMA = "horizon INT, model STRING, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, is_best BOOLEAN"
@@ -211,7 +211,7 @@ def train_and_select(spark: SparkSession, obs: DataFrame, out: str,
             board.append((h, RIDGE, m))
             fitted_by[(h, RIDGE)] = ridge[label]
     params = {FOREST: forest_params or {}, BOOSTED: boosted_params or {}}
-    for family, h, fitted, _, _, m in _fit_trees(spark, split, [FOREST, BOOSTED], **params):
+    for family, h, fitted, _, _, m in fit_trees(spark, split, [FOREST, BOOSTED], **params):
         if fitted is not None:
             board.append((h, family, m))
             fitted_by[(h, family)] = fitted
