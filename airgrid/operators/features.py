@@ -60,7 +60,9 @@ def lead_columns(w) -> dict[str, Column]:
 
 
 BLOCK_ROWS = 100_000
-POSITION_BUCKET = "hour"
+# Rows are first numbered within each wall-clock hour; the text sorts in time
+# order and does not depend on the session time zone.
+POSITION_BUCKET = "yyyy-MM-dd HH"
 
 
 def positions(df: DataFrame, name: str = "row_idx", total: str | None = None) -> DataFrame:
@@ -74,7 +76,7 @@ def positions(df: DataFrame, name: str = "row_idx", total: str | None = None) ->
     count is added under that name.
     """
     hour = Window.partitionBy(SERIES, "_bucket")
-    windowed = (df.withColumn("_bucket", F.date_trunc(POSITION_BUCKET, F.col(TIME)))
+    windowed = (df.withColumn("_bucket", F.date_format(F.col(TIME), POSITION_BUCKET))
                 .withColumn("_in", F.row_number().over(hour.orderBy(TIME)) - 1)
                 .withColumn("_n", F.count(F.lit(1)).over(hour)))
     sizes = windowed.where(F.col("_in") == 0).select(SERIES, "_bucket", "_n")
