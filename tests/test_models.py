@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import metrics, models
 from airgrid.plans import training
+from airgrid.plans.observations import usable_observations
+from airgrid.schema import MODEL_FEATURES
 
 
 def test_metric_values(spark):
@@ -110,3 +112,20 @@ def test_forest_is_repeatable_for_a_seed(spark):
     p1 = models.forest_estimator("target_day1", numTrees=5, maxDepth=4).fit(frame).transform(frame)
     p2 = models.forest_estimator("target_day1", numTrees=5, maxDepth=4).fit(frame).transform(frame)
     assert [r[0] for r in p1.select("prediction").collect()] == [r[0] for r in p2.select("prediction").collect()]
+
+
+def test_fit_ridge_job_matches_numpy_on_the_training_split(spark, small_dir):
+    train = training.split_frame(usable_observations(spark, small_dir)).where(F.col("split") == "train")
+    rows = train.select(*[F.col(c).cast("double") for c in MODEL_FEATURES], "target_day1").collect()
+    x = np.array([r[:-1] for r in rows])
+    y = np.array([r[-1] for r in rows])
+    varying = x.max(axis=0) != x.min(axis=0)
+    xc = x[:, varying] - x[:, varying].mean(axis=0)
+    w = np.linalg.solve(xc.T @ xc + np.eye(varying.sum()), xc.T @ (y - y.mean()))
+    weights = np.zeros(len(MODEL_FEATURES))
+    weights[varying] = w
+    intercept = y.mean() - x.mean(axis=0) @ weights
+    job = {r["term"]: r["coefficient"] for r in training.fit_ridge(spark, small_dir).where("horizon = 1").collect()}
+    assert job["intercept"] == pytest.approx(intercept, rel=1e-6, abs=1e-6)
+    for name, value in zip(MODEL_FEATURES, weights):
+        assert job[name] == pytest.approx(value, rel=1e-6, abs=1e-8)
