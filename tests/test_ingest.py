@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from airgrid.operators import backfill, reconcile
+from airgrid.sources import tables
 from airgrid.sources.payloads import current_scan, hourly_scan
 
 PAYLOAD_DDL = ("payload_id bigint, series_id string, chunk_start date, chunk_end date, feed string, "
@@ -173,3 +174,12 @@ def test_invalid_history_times_are_quarantined(spark):
     checked = reconcile.calendar_check(history).collect()
     assert len(checked) == 1 and checked[0]["matches"] is True
     assert reconcile.history_rows(history).where(F.col("line_no") == 3).count() == 1
+
+
+def test_merge_ignores_input_order_and_partitioning(spark, odd_dir):
+    history, polls = tables.history_log(spark, odd_dir), tables.current_polls(spark, odd_dir)
+    plain = reconcile.merge_observations(history, polls).collect()
+    shuffled = reconcile.merge_observations(history.orderBy(F.rand(11)).repartition(13),
+                                            polls.orderBy(F.rand(5)).repartition(3)).collect()
+    assert sorted(plain) == sorted(shuffled)
+    assert len({(r["series_id"], r["timestamp"]) for r in plain}) == len(plain)
