@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from airgrid.llm.text import documents, slices, utf8
 
-WINDOW, SHORT_RUN = 13, 4
-CHUNK_WORDS = 300_000
-PACKED = np.dtype([("minimiser", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("windows", "<i4"),
-                   ("size", "<i4")])
+WINDOW, SHORT_RUN = 13, 3
+CHUNK_WORDS = 500_000
 Key = tuple[int, int]  # document id and a hash of its text, as ids may repeat
 Spans = dict[Key, list[tuple[int, int]]]  # first window and number of windows, all to be removed
 
@@ -87,25 +85,40 @@ def pack_chunk(keys: list[Key], texts: list[list[bytes]], window: int, buckets:
             for other, other_start in known[3:]:
                 spans[other].append((other_start, size))
             known[:] = [key[0], size, minimiser, (key, start)]
-    heads, bodies = defaultdict(list), defaultdict(list)
-    for content, (_, size, minimiser, *places) in best.items():
-        bucket = minimiser % buckets
-        bodies[bucket].append(content)
-        for n, (key, start) in enumerate(places):
-            heads[bucket].append((minimiser, *key, start, size, 0 if n else len(content)))
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return {bucket: pack(len(head).to_bytes(4, "little") + np.array(head, PACKED).tobytes() + b"".join(bodies[bucket]))
-            for bucket, head in heads.items()}, spans
-
-
-def unpack(data: bytes) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    runs = defaultdict(list)
+    for content, (_, _, minimiser, *places) in best.items():
+        runs[minimiser % buckets] += [(minimiser >> 32, key, start, b"" if n else content)
+                                      for n, (key, start) in enumerate(places)]
+    return {bucket: pack(found) for bucket, found in runs.items()}, spans
+
+
+def pack(runs: list[tuple[int, Key, int, bytes]]) -> bytes:
+    """Compressed columns: a table of documents, then per run its minimiser, document, start and words."""
+    numbers: dict[Key, int] = {}
+    owner = [numbers.setdefault(key, len(numbers)) for _, key, _, _ in runs]
+    doc, row = np.array(list(numbers), dtype="<i8").T
+    columns = (np.array([len(runs), len(doc)], "<i4"), np.diff(doc, prepend=0), row.astype("<i4"),
+               np.array([minimiser for minimiser, *_ in runs], "<u4"), np.diff(np.array(owner, "<i4"), prepend=0),
+               np.array([start for _, _, start, _ in runs], "<i4"))
+    body = b"".join(column.tobytes() for column in columns) + b"\n".join(content for *_, content in runs)
+    return zstandard.ZstdCompressor(level=6).compress(body)
+
+
+def unpack(data: bytes) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(minimiser, document id, row, start, words) of each packed run."""
     data = zstandard.ZstdDecompressor().decompress(data)
-    n = int.from_bytes(data[:4], "little")
-    at, content = 4 + n * PACKED.itemsize, b""
-    for minimiser, doc, row, start, windows, size in np.frombuffer(data, PACKED, n, 4).tolist():
-        if size:  # 0: the same content again
-            content, at = data[at:at + size], at + size
-        yield minimiser, doc, row, start, windows, content
+    n, docs = np.frombuffer(data, "<i4", 2).tolist()
+    at, columns = 8, []
+    for kind, size in (("<i8", docs), ("<i4", docs), ("<u4", n), ("<i4", n), ("<i4", n)):
+        columns.append(np.frombuffer(data, kind, size, at))
+        at += columns[-1].nbytes
+    doc, row, minimiser, owner, start = columns
+    owner = np.cumsum(owner)
+    content = b""
+    for *run, words in zip(minimiser.tolist(), np.cumsum(doc)[owner].tolist(), row[owner].tolist(), start.tolist(),
+                           data[at:].split(b"\n"), strict=True):
+        content = words or content  # none: the same words again
+        yield *run, content
 
 
 class Bucket:
@@ -125,12 +138,12 @@ class Bucket:
             self._compare(*earlier)
         self._compare(*run)
 
-    def _compare(self, doc: int, row: int, start: int, windows: int, content: bytes) -> None:
+    def _compare(self, doc: int, row: int, start: int, content: bytes) -> None:
         words = content.split(b" ")
         begins = [0]
         for word in words:
             begins.append(begins[-1] + len(word) + 1)
-        for k in range(windows):
+        for k in range(len(words) - self.window + 1):
             text = content[begins[k]:begins[k + self.window] - 1]
             known = self.first.get(text)
             if known is None:
@@ -159,10 +172,10 @@ def _span_rows(spans: Spans) -> list[tuple[int, int, bytes]]:
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, row, spans): stretches of windows that start in a document with a smaller id, too.
 
-    ``docs`` needs ``doc_id``, ``row`` (a hash of the text) and ``text``.
+    ``docs`` needs ``doc_id``, ``row`` (a 31-bit hash of the text) and ``text``.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 8 * partitions
+    buckets = 2 * partitions
     names, kinds = ["bucket", "packed", "doc_id", "row", "spans"], "bucket int, packed binary, doc_id long, row long, spans binary"
 
     def to_batch(packed: dict[int, bytes], spans: Spans) -> pa.RecordBatch:
@@ -225,7 +238,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     kept = docs.drop("n_words", "n_removed", "kept_text")
     columns = kept.columns
-    keyed = kept.withColumns({"doc_id": F.col("doc_id").cast("long"), "_row": F.xxhash64("text")})
+    keyed = kept.withColumns({"doc_id": F.col("doc_id").cast("long"), "_row": F.pmod(F.xxhash64("text"), F.lit(1 << 31))})
     spans = repeated_spans(keyed.select("doc_id", F.col("_row").alias("row"), "text"), window)
     found = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_found_row")).agg(
         F.collect_list("spans").alias("_spans"))
