@@ -98,7 +98,7 @@ def pack(runs: list[tuple[int, Key, int, bytes]]) -> bytes:
     owner = [numbers.setdefault(key, len(numbers)) for _, key, _, _ in runs]
     doc, row = np.array(list(numbers), dtype="<i8").T
     columns = (np.array([len(runs), len(doc)], "<i4"), np.diff(doc, prepend=0), row.astype("<i4"),
-               np.array([minimiser for minimiser, *_ in runs], "<u4"), np.diff(np.array(owner, "<i4"), prepend=0),
+               np.array([minimiser for minimiser, *_ in runs], "<u4"), np.diff(owner, prepend=0).astype("<i4"),
                np.array([start for _, _, start, _ in runs], "<i4"))
     body = b"".join(column.tobytes() for column in columns) + b"\n".join(content for *_, content in runs)
     return zstandard.ZstdCompressor(level=6).compress(body)
