@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -165,24 +166,30 @@ class Bucket:
             spans.append((start, 1))
 
 
-def _span_rows(spans: Spans) -> list[tuple[int, int, bytes]]:
-    return [(doc, row, np.array(found, "<i4").tobytes()) for (doc, row), found in spans.items()]
+SPAN_FIELDS = {"doc_id": pa.int64(), "row": pa.int64(), "start": pa.int32(), "windows": pa.int32()}
+
+
+def _span_columns(spans: Spans) -> list[pa.Array]:
+    rows = [(*key, *span) for key, found in spans.items() for span in found]
+    return [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(SPAN_FIELDS.values())]
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, row, spans): stretches of windows that start in a document with a smaller id, too.
+    """(doc_id, row, start, windows): stretches of windows that start in a document with a smaller id, too.
 
     ``docs`` needs ``doc_id``, ``row`` (a 31-bit hash of the text) and ``text``.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 2 * partitions
-    names, kinds = ["bucket", "packed", "doc_id", "row", "spans"], "bucket int, packed binary, doc_id long, row long, spans binary"
+    names = ["bucket", "packed", *SPAN_FIELDS]
 
     def to_batch(packed: dict[int, bytes], spans: Spans) -> pa.RecordBatch:
-        rows = [(bucket, data, None, None, None) for bucket, data in packed.items()]
-        rows += [(doc % buckets, None, doc, row, found) for doc, row, found in _span_rows(spans)]
-        types = (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+        found = _span_columns(spans)
+        none, sent = len(found[0]), len(packed)
+        to = pa.array([*packed, *(doc % buckets for doc in found[0].to_pylist())], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [to, pa.array([*packed.values(), *[None] * none], pa.binary()),
+             *(pa.concat_arrays([pa.nulls(sent, column.type), column]) for column in found)], names)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, texts, held = [], [], 0
@@ -200,31 +207,27 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield to_batch(*pack_chunk(keys, texts, window, buckets))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out() -> pa.RecordBatch:
-            rows = _span_rows(spans)
-            spans.clear()
-            types = (pa.int64(), pa.int64(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names[2:])
-
         spans: Spans = defaultdict(list)
         current, bucket = None, None
-        for batch in slices(batches, 200):
-            for number, packed, doc, row, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if packed is None:
-                    spans[doc, row] += map(tuple, np.frombuffer(found, "<i4").reshape(-1, 2).tolist())
-                    continue
+        for batch in slices(batches, 1000):
+            sent = batch.column("packed").is_valid()
+            settled = batch.filter(pc.invert(sent))
+            yield pa.RecordBatch.from_arrays([settled.column(name) for name in SPAN_FIELDS], list(SPAN_FIELDS))
+            packed = batch.filter(sent)
+            for number, data in zip(packed.column("bucket").to_pylist(), packed.column("packed"), strict=True):
                 if number != current:
                     current, bucket = number, Bucket(window, spans)
-                    if len(spans) > 20_000:
-                        yield out()
-                        bucket = Bucket(window, spans)
-                for run in unpack(packed):
+                for run in unpack(data.as_py()):
                     bucket.add(*run)
-        yield out()
+                if len(spans) > 20_000:
+                    yield pa.RecordBatch.from_arrays(_span_columns(spans), list(SPAN_FIELDS))
+                    spans.clear()
+        yield pa.RecordBatch.from_arrays(_span_columns(spans), list(SPAN_FIELDS))
 
+    fields = "doc_id long, row long, start int, windows int"
     return (docs.where("doc_id is not null and text is not null").select("doc_id", "row", "text")
-            .mapInArrow(send, kinds).repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(compare, "doc_id long, row long, spans binary"))
+            .mapInArrow(send, f"bucket int, packed binary, {fields}").repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(compare, fields))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -241,21 +244,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     keyed = kept.withColumns({"doc_id": F.col("doc_id").cast("long"), "_row": F.pmod(F.xxhash64("text"), F.lit(1 << 31))})
     spans = repeated_spans(keyed.select("doc_id", F.col("_row").alias("row"), "text"), window)
     found = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_found_row")).agg(
-        F.collect_list("spans").alias("_spans"))
+        F.collect_list(F.struct("start", "windows")).alias("_spans"))
     joined = keyed.join(found, (F.col("doc_id") == F.col("_doc")) & (F.col("_row") == F.col("_found_row")), "left") \
         .select(*[f"`{c}`" for c in kept.columns], "_spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             counts, removed, texts = [], [], []
-            for text, spans in zip(utf8(batch), batch.column("_spans").to_pylist(), strict=True):
+            for text, spans in zip(utf8(batch), batch.column("_spans"), strict=True):
                 words = text.split()
                 counts.append(len(words))
-                if spans:
+                if spans.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    found = np.frombuffer(b"".join(spans), "<i4").reshape(-1, 2)
-                    np.add.at(change, found[:, 0], 1)
-                    np.add.at(change, found[:, 0] + found[:, 1] + window - 1, -1)
+                    start, windows = (column.to_numpy() for column in spans.values.flatten())
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + windows + window - 1, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     words = [words[k] for k in np.flatnonzero(~gone)]
                 removed.append(counts[-1] - len(words))
