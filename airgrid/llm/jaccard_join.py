@@ -32,7 +32,7 @@ from airgrid.session import shared_dir
 
 SHINGLE = 5
 PERCENT = 80
-COUNTERS, SEGMENTS = 1 << 22, 64
+COUNTERS, SEGMENTS = 1 << 24, 64
 CHUNK_DOCS = 1000
 FIELDS = ["bucket", "packed", "doc_id", "n_shingles", "digest"]
 
@@ -56,7 +56,7 @@ def shingles(text: bytes) -> np.ndarray:
 
 
 def frequent_counters(docs: DataFrame) -> np.ndarray:
-    """For each counter, whether it holds far more shingles than an even spread would give."""
+    """For each counter, whether it holds more shingles than chance puts there in an even spread."""
     width = COUNTERS // SEGMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def frequent_counters(docs: DataFrame) -> np.ndarray:
         for table in tables:
             for part in table.column("totals"):
                 total += np.frombuffer(unpack(part.as_py()), np.uint32)
-        often = np.packbits(total > 4 * total.mean() + 20)
+        often = np.packbits(total > total.mean() + 5 * np.sqrt(total.mean()) + 5)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([often.tobytes()])],
                                          ["segment", "often"])
 
