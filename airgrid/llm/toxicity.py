@@ -70,20 +70,21 @@ class Voters:
         return fired
 
 
-def learned_starts(rows: list[tuple[set[bytes], int]], most: int = 200, doubt: float = 14.0) -> list[bytes]:
+def learned_starts(found: list[bytes], target: np.ndarray, most: int = 200, doubt: float = 14.0) -> list[bytes]:
     """Word beginnings whose documents are toxic far more often than chance explains.
 
-    ``doubt`` is the least log-likelihood gain over the share of toxic documents. It has to
-    outweigh the hundred thousands of beginnings that are tried.
+    ``found`` holds each document's beginnings, separated by spaces. ``doubt`` is the least
+    log-likelihood gain over the share of toxic documents. It has to outweigh the hundred
+    thousands of beginnings that are tried.
     """
-    share = sum(y for _, y in rows) / max(1, len(rows))
+    share = float(target.mean()) if len(target) else 0.0
     toxic, all_docs = Counter(), Counter()
-    for found, label in rows:
+    for starts, label in zip(found, target, strict=True):
         if label:
-            toxic.update(found)
-    tried = set(toxic)
-    for found, _ in rows:
-        all_docs.update(found & tried)
+            toxic.update(starts.split())
+    toxic = Counter({start: hits for start, hits in toxic.items() if hits > 2})
+    for starts in found:
+        all_docs.update(filter(toxic.__contains__, starts.split()))
     gains = []
     for start, hits in toxic.items():
         n = all_docs[start]
@@ -167,7 +168,7 @@ def train(docs: DataFrame, label_table: DataFrame, usable: Column, sample: int =
     chosen = labelled_sample(docs, label_table, "toxic", usable, sample).select("target", F.col("text").cast("string"))
     rows = chosen.mapInArrow(extract, "target int, starts binary").toArrow()
     target = np.array(rows["target"].to_pylist(), dtype=float)
-    voters = Voters(learned_starts([(set(s.as_py().split()), y) for s, y in zip(rows["starts"], target, strict=True)]))
+    voters = Voters(learned_starts(rows["starts"].to_pylist(), target))
     model = ToxicityModel(voters)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
