@@ -10,6 +10,9 @@ def is_json_object(body: Column) -> Column:
     """True when the text parses as a JSON object (error objects included).
 
     NULL, empty, truncated, HTML or plain-text bodies, JSON arrays and JSON
-    scalars are all false.
+    scalars are all false, and so are objects followed by anything else and
+    texts in single quotes, which the key reader alone would accept.
     """
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = F.try_parse_json(body).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & strict, F.lit(False))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted text: date, 'T' or one space, HH:MM, optional :SS and optional
 # fraction of 1 to 6 digits. Nothing else, not even surrounding blanks.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"
+ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def is_local_time_text(text: Column) -> Column:
@@ -22,6 +22,11 @@ def is_local_time_text(text: Column) -> Column:
     )
 
 
+def is_slot_text(text: Column) -> Column:
+    """True for a valid time written ``YYYY-MM-DDTHH:MM``, as hourly responses list them."""
+    return is_local_time_text(text) & (F.length(text) == 16) & (F.substring(text, 11, 1) == "T")
+
+
 def parse_local_time(text: Column) -> Column:
     """Parsed wall-clock time, exact to the microsecond; NULL when not valid."""
     return F.when(is_local_time_text(text), text.try_cast("timestamp_ntz"))
@@ -39,12 +44,14 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
 
 def iso_micros_text(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff`` with all six fraction digits."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    text = ts.cast("string")  # no zone is involved, so hours skipped by summer time stay as they are
+    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)
 
 
 def iso_nanos_text(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` followed by nine fraction digits."""
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("000"))
+    return F.concat(iso_micros_text(ts), F.lit("000"))
 
 
 def iso_date_text(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.jsonbody import is_json_object
-from airgrid.functions.timefmt import calendar_columns, is_local_time_text
+from airgrid.functions.timefmt import calendar_columns, is_slot_text
 from airgrid.schema import AIR_FIELDS, AIR, WEATHER
 from airgrid.sources.payloads import (
     distinct_payloads,
@@ -70,7 +70,7 @@ def payload_checks(payloads: DataFrame) -> DataFrame:
         "payload_id",
         is_json_object(F.col("body")).alias("is_object"),
         F.coalesce(F.size(times), F.lit(0)).cast("int").alias("entries"),
-        F.coalesce(F.forall(times, lambda t: t.isNotNull() & is_local_time_text(t)), F.lit(True))
+        F.coalesce(F.forall(times, lambda t: t.isNotNull() & is_slot_text(t)), F.lit(True))
         .alias("times_valid"),
     )
 

@@ -118,17 +118,16 @@ def _evaluate(predicted: DataFrame, label: str) -> DataFrame:
     ).drop("_g")
 
 
-ROWS_PER_PARTITION = 50_000
+TRAINING_PARTITIONS = 32
 
 
-def _sized(frame: DataFrame, rows: int, spark: SparkSession) -> DataFrame:
-    """``frame`` in as many partitions as its row count needs, at most the parallelism.
+def laid_out(frame: DataFrame) -> DataFrame:
+    """``frame`` in a fixed number of partitions by key, sorted within each.
 
-    Tree learners run several small jobs per level or round; with few rows
-    per partition, task overhead dominates, so small frames use few tasks.
+    Tree learners draw their samples per partition, so with this layout the fitted trees depend on
+    the rows and the seed alone, not on input files or cores.
     """
-    wanted = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
-    return frame.coalesce(wanted) if wanted < frame.rdd.getNumPartitions() else frame
+    return frame.repartition(TRAINING_PARTITIONS, *KEY).sortWithinPartitions(*KEY)
 
 
 def fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **params) -> list[tuple]:
@@ -141,7 +140,7 @@ def fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **para
     try:
         n_train = assembled.where(F.col("split") == "train").count()
         n_test = assembled.where(F.col("split") == "test").count()
-        sized = _sized(assembled, n_train + n_test, spark).persist(StorageLevel.MEMORY_AND_DISK)
+        sized = laid_out(assembled).persist(StorageLevel.MEMORY_AND_DISK)
         train = sized.where(F.col("split") == "train")
         test = sized.where(F.col("split") == "test")
         jobs = [(family, h) for family in families for h in HORIZONS]
@@ -251,7 +250,7 @@ RUNS_SCHEMA = "run_path STRING, finished_at TIMESTAMP"
 
 def training_root(spark: SparkSession, data_dir: str) -> str:
     """Where training runs on ``data_dir``'s observations are kept."""
-    return f"{shared_dir(spark)}/airgrid/training/{input_tag(data_dir)}"
+    return f"{shared_dir(spark)}/airgrid/training/{input_tag(spark, data_dir)}"
 
 
 def run_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:

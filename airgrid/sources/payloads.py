@@ -64,10 +64,11 @@ def hourly_scan(payloads: DataFrame, feed: str) -> DataFrame:
 
 
 def current_measures(body: Column, feed: str) -> list[Column]:
-    """The feed's measures read from ``current``; NULL when the body is not an object."""
+    """The feed's measures read from ``current``; NULL when the body is not an object or the value not finite."""
     parsed = F.from_json(body, current_schema(FEED_FIELDS[feed])).getField("current")
     ok = is_json_object(body)
-    return [F.when(ok, parsed.getField(src)).alias(dst) for src, dst in FEED_FIELDS[feed]]
+    return [F.when(ok & (F.abs(parsed.getField(src)) < float("inf")), parsed.getField(src)).alias(dst)
+            for src, dst in FEED_FIELDS[feed]]
 
 
 def current_scan(polls: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.aqi import aqi_category, is_hazardous, round_one_decimal
 from airgrid.functions.jsonbody import is_json_object
-from airgrid.functions.timefmt import calendar_columns, iso_micros_text, parse_local_time
+from airgrid.functions.timefmt import (
+    calendar_columns,
+    is_local_time_text,
+    is_slot_text,
+    iso_micros_text,
+    parse_local_time,
+)
 from airgrid.operators.backfill import date_chunks
 
 
@@ -77,3 +83,26 @@ def test_chunk_counts(spark, days, chunks):
         assert rows[0]["chunk_start"] == start
         assert rows[-1]["chunk_end"] <= start + dt.timedelta(days=max(days, 0))
         assert all(r["chunk_end"] <= r["chunk_start"] + dt.timedelta(days=30) for r in rows)
+
+
+def test_only_whole_json_objects_count(spark):
+    # Bodies are made up for the test.
+    bodies = ['{"a":1}', '{"a":1} junk', '{"a":1}{"b":2}', "{'a':1}", "[1]", "", None]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in rows.select(is_json_object(F.col("body"))).collect()] == [True] + [False] * 6
+
+
+def test_times_allow_nothing_after_them_and_slots_need_a_t(spark):
+    rows = spark.createDataFrame([("2024-08-02T00:00",), ("2024-08-02T00:00\n",), ("2024-08-02 00:00",)], "t string")
+    assert [tuple(r) for r in rows.select(is_local_time_text(F.col("t")), is_slot_text(F.col("t"))).collect()] == [
+        (True, True), (False, False), (True, False)]
+
+
+def test_time_text_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.lit("2024-03-10 02:30:00.5").cast("timestamp_ntz")
+        assert spark.range(1).select(iso_micros_text(ts)).first()[0] == "2024-03-10T02:30:00.500000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

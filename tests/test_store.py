@@ -102,3 +102,9 @@ def test_live_log_appends_without_rewriting(spark, tmp_path):
     back = read_csv(spark, log, LIVE_LOG_SCHEMA).collect()
     assert sorted(r["poll_id"] for r in back) == [1, 1, 2]
     assert min(r["timestamp"] for r in back) == at
+
+
+def test_csv_keeps_blanks_and_quotes(spark, tmp_path):
+    rows = spark.createDataFrame([(" a ", 1), ("d,\"e\"", 3)], "series_id string, n int")
+    append_csv(rows, str(tmp_path / "log"))
+    assert sorted(read_csv(spark, str(tmp_path / "log"), rows.schema).collect()) == sorted(rows.collect())
