@@ -27,8 +27,7 @@ CHUNK = ["series_id", "chunk_start"]
 def date_chunks(sites: DataFrame, start: str = "backfill_start", end: str = "backfill_end") -> DataFrame:
     """Inclusive 31-day ranges from ``start``, kept while the range start is before ``end``.
 
-    When the span is a whole number of strides the end day is not covered,
-    which keeps the planning rule of the original backfill.
+    When the span is a whole number of strides the end day is not covered.
     """
     span = F.datediff(F.col(end), F.col(start))
     count = F.floor((span + (CHUNK_DAYS - 1)) / CHUNK_DAYS).cast("int")

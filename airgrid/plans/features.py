@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import features as ops
 from airgrid.operators.reconcile import usable_rows
-from airgrid.plans.observations import observations, usable_observations
+from airgrid.plans.observations import drop_incomplete, usable_observations, written_observations
 from airgrid.schema import KEY, MODEL_FEATURES, TARGETS
 
 LAG_COLUMNS = ["aqi_lag_1h", "aqi_lag_3h", "aqi_lag_24h", "pressure_lag_24h"]
@@ -45,17 +45,17 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 82 newest usable rows of every series."""
-    return ops.recent_rows(usable_observations(spark, data_dir))
+    return ops.recent_rows(drop_incomplete(spark, data_dir))
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast features from each series' 82 newest usable rows, complete rows only."""
-    return ops.serving_features(usable_observations(spark, data_dir))
+    return ops.serving_features(drop_incomplete(spark, data_dir))
 
 
 def latest_complete_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series the newest complete forecast row, or 'insufficient_history'."""
-    obs = observations(spark, data_dir)
+    obs = written_observations(spark, data_dir)
     return ops.latest_complete_row(ops.serving_features(usable_rows(obs)), obs)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.aqi import aqi_category
 from airgrid.functions.timefmt import iso_date_text, iso_micros_text
-from airgrid.operators import features, quality, reconcile
+from airgrid.operators import features, quality, reconcile, spells
+from airgrid.plans.backfill import backfill_history
 from airgrid.schema import (
     LIVE_LOG_SCHEMA,
     OBSERVATION_COLUMNS,
@@ -35,9 +36,16 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.merge_observations(*_inputs(spark, data_dir))
 
 
+def written_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged observations, written once for jobs that read them several times."""
+    path = f"{run_dir(spark, 'observations')}/merged"
+    observations(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def usable_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations with all five required pollutants, observation columns only."""
-    return reconcile.usable_rows(observations(spark, data_dir))
+    """Written observations with all five required pollutants, observation columns only."""
+    return reconcile.usable_rows(written_observations(spark, data_dir))
 
 
 def current_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +165,24 @@ def observation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that carry all five required pollutants."""
-    return usable_observations(spark, data_dir)
+    return reconcile.usable_rows(observations(spark, data_dir))
+
+
+def hazard_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of hazardous air per site, with its start, end and peak."""
+    return spells.hazard_episodes(observations(spark, data_dir))
+
+
+def repair_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours missing from the observations, filled from backfill responses where those have them.
+
+    Also writes the repaired observation table, ``repaired``, beside the returned ``repairs``.
+    """
+    out, merged = run_dir(spark, "gap_repair"), written_observations(spark, data_dir)
+    spells.gap_repairs(merged, backfill_history(spark, data_dir)).write.parquet(f"{out}/repairs")
+    repairs = spark.read.parquet(f"{out}/repairs")
+    spells.repaired(merged, repairs).write.parquet(f"{out}/repaired")
+    return repairs
 
 
 def time_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ states what the Spark job of the same name returns.
 
 from __future__ import annotations
 
-from airgrid.plans.backfill_sql import TIME_TEXT_PATTERN, is_object_sql
+from airgrid.plans.backfill_sql import BACKFILL_HISTORY_SQL, TIME_TEXT_PATTERN, is_object_sql
 from airgrid.schema import AIR_FIELDS, CALENDAR, MEASURES, MODEL_FEATURES, WEATHER_FIELDS
 
 MEASURE_LIST = ", ".join(MEASURES)
@@ -245,3 +245,33 @@ SELECT {KEY_LIST}, [{", ".join(f"CAST({c} AS DOUBLE)" for c in MODEL_FEATURES)}]
        target_day1 AS label_day1, target_day2 AS label_day2, target_day3 AS label_day3
 FROM training
 """
+HAZARD_EPISODES_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+seen AS (
+    SELECT series_id, timestamp, aqi, lag(aqi) OVER w AS aqi_before, lag(timestamp) OVER w AS time_before
+    FROM observations WHERE aqi IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY timestamp)
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE aqi > 150 AND (aqi_before IS NULL OR aqi_before <= 150
+                               OR timestamp - time_before > INTERVAL 24 HOURS))
+              OVER (PARTITION BY series_id ORDER BY timestamp) AS episode
+    FROM seen
+)
+SELECT series_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS readings,
+       max(aqi) AS peak_aqi, first(timestamp ORDER BY aqi DESC, timestamp) AS peak_at
+FROM numbered WHERE aqi > 150 GROUP BY series_id, episode
+"""
+REPAIR_HISTORY_GAPS_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+spans AS (
+    SELECT series_id, unnest(generate_series(date_trunc('hour', min(timestamp)), max(timestamp), INTERVAL 1 HOUR)) AS timestamp
+    FROM observations GROUP BY series_id
+), gaps AS (
+    SELECT s.* FROM spans s
+    ANTI JOIN (SELECT series_id, date_trunc('hour', timestamp) AS timestamp FROM observations) o USING (series_id, timestamp)
+), landed AS (
+    SELECT DISTINCT ON (series_id, timestamp) *, true AS found FROM ({BACKFILL_HISTORY_SQL})
+    ORDER BY series_id, timestamp, chunk_start DESC, pos DESC
+)
+SELECT g.series_id, g.timestamp, coalesce(found, false) AS filled, {MEASURE_LIST}
+FROM gaps g LEFT JOIN landed l ON g.series_id = l.series_id AND g.timestamp = l.timestamp
+"""

@@ -31,7 +31,7 @@ AIR_FIELDS = [
     ("carbon_monoxide", "co"),
 ]
 
-# The pollutants a former provider lacked; a row missing any is not usable.
+# A row missing any of these pollutants is not usable.
 REQUIRED_POLLUTANTS = ["pm10", "o3", "no2", "so2", "co"]
 
 OBSERVATION_COLUMNS = KEY + CALENDAR + MEASURES
