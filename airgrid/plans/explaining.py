@@ -9,6 +9,8 @@ Linear models are explained exactly relative to the sample mean
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -112,15 +114,19 @@ def explain_models(spark: SparkSession, frame: DataFrame, loaded: dict[int, Hori
     """Sample, attribute with the explainer matching each model, rank, and write both tables.
 
     Linear models get exact linear attributions; forest and boosted models
-    path-dependent TreeSHAP when their saved artefact can be read. Horizons
-    whose model cannot be loaded are left out.
+    path-dependent TreeSHAP when their saved artefact can be read. A warning
+    names the horizons whose model cannot be loaded; they have no rows.
     """
     sample = sample_rows(frame).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     linear = linear_attribution_rows(sample, loaded)
     if linear is not None:
         parts.append(linear)
-    parts.extend(_tree_parts(spark, sample, _loadable_tree_paths(spark, loaded)))
+    paths = _loadable_tree_paths(spark, loaded)
+    unexplained = sorted(h for h in HORIZONS if h not in paths and (h not in loaded or loaded[h].linear is None))
+    if unexplained:
+        warnings.warn(f"no readable model to explain for horizons {unexplained}", stacklevel=2)
+    parts.extend(_tree_parts(spark, sample, paths))
     attributions = _empty_attributions(spark)
     for p in parts:
         attributions = attributions.unionByName(p)

@@ -1,4 +1,4 @@
-"""live_log_append as a query of (spark, sf_dir).
+"""Build the live log from landed polls, one batch per day of arrival.
 
 Replays the live rows in daily batches (by UTC date of arrival), each batch
 appended in date order to a new CSV live log, and reads the log back.
@@ -16,8 +16,8 @@ from airgrid.session import run_dir
 from airgrid.sources import tables
 
 
-def live_log_append(spark: SparkSession, sf_dir: str) -> DataFrame:
-    polls = tables.current_polls(spark, sf_dir)
+def live_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    polls = tables.current_polls(spark, data_dir)
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
     arrival_day = polls.select("poll_id", utc_day.alias("arrival_day")) \
         .groupBy("poll_id").agg(F.min("arrival_day").alias("arrival_day"))

@@ -8,6 +8,7 @@ tables survive the loss of any one of them.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,7 +19,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "airgrid", driver_memory: str = "8g") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE on, UI off.
+    """A session with the settings the jobs assume: UTC, ANSI, AQE on, stream state on disk, UI off.
 
     ``driver_memory`` only takes effect when this call starts the JVM (local
     runs); on a cluster the submit settings decide.
@@ -32,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -43,8 +46,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local
-    runs and tests) a fresh folder is made and set on the session.
+    Read from ``spark.checkpoint.dir``. Where the session has none, a local run
+    gets a fresh folder; on a cluster that is an error, as executors would not
+    see a folder of the driver's machine.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
@@ -55,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="airgrid-checkpoints-")
     sc.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)
