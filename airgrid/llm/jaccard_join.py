@@ -1,7 +1,7 @@
 """Find near-duplicate texts: an exact Jaccard join on word shingles over a token-group matrix.
 
 Two documents link if their shingle sets are at least 80 % alike. Shingles are ordered
-the same way everywhere, frequent ones last, and of every set only the first ones
+the same way everywhere, rare ones first, and of every set only the first ones
 matter: sets that link must share one of those. The join then works on groups:
 
 1. Documents are compared with the smallest document of each shared shingle. The links
@@ -10,7 +10,7 @@ matter: sets that link must share one of those. The join then works on groups:
    that two groups share bound the likeness of any two members.
 3. Only groups whose bound allows a link are opened and their members compared.
 
-Each comparison that counts is made on the whole texts. Which shingles are frequent only
+Each comparison that counts is made on the whole texts. How frequent shingles are only
 affects speed; it comes from counters whose number does not depend on the corpus.
 """
 
@@ -55,8 +55,12 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
-def frequent_counters(docs: DataFrame) -> np.ndarray:
-    """For each counter, whether it holds more shingles than chance puts there in an even spread."""
+def frequency_levels(docs: DataFrame) -> np.ndarray:
+    """For each counter, how far it is above or below the mean, in sixteenths of a standard deviation.
+
+    Chance spreads rare shingles around the mean, so a shingle that many documents have lies above
+    it at any size of corpus. Levels run from 0 to 255, with 64 at the mean.
+    """
     width = COUNTERS // SEGMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,15 +79,15 @@ def frequent_counters(docs: DataFrame) -> np.ndarray:
         for table in tables:
             for part in table.column("totals"):
                 total += np.frombuffer(unpack(part.as_py()), np.uint32)
-        often = np.packbits(total > total.mean() + 5 * np.sqrt(total.mean()) + 5)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([often.tobytes()])],
-                                         ["segment", "often"])
+        spread = (total - total.mean()) / np.sqrt(total.mean() + 1)
+        levels = np.clip(np.rint(64 + 16 * spread), 0, 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()])],
+                                         ["segment", "levels"])
 
     rows = (docs.select("text").mapInArrow(count, "segment int, totals binary").groupBy("segment")
-            .applyInArrow(add, "segment int, often binary").collect())
-    often = {row["segment"]: row["often"] for row in rows}
-    empty = bytes(width // 8)
-    return np.unpackbits(np.frombuffer(b"".join(bytes(often.get(k, empty)) for k in range(SEGMENTS)), np.uint8)).astype(bool)
+            .applyInArrow(add, "segment int, levels binary").collect())
+    levels = {row["segment"]: row["levels"] for row in rows}
+    return np.frombuffer(b"".join(bytes(levels.get(k, bytes(width))) for k in range(SEGMENTS)), np.uint8)
 
 
 def needed(n: Column | int) -> Column | int:
@@ -93,10 +97,11 @@ def needed(n: Column | int) -> Column | int:
 
 def signatures(docs: DataFrame, buckets: int) -> DataFrame:
     """Per document its number of shingles and a digest of the set; per bucket the packed first shingles."""
-    often = np.packbits(frequent_counters(docs))
+    levels = zstandard.ZstdCompressor(level=1).compress(frequency_levels(docs).tobytes())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late, pack = np.unpackbits(often).astype(bool), zstandard.ZstdCompressor(level=1).compress
+        level_of = np.frombuffer(zstandard.ZstdDecompressor().decompress(levels), np.uint8)
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in slices(batches, CHUNK_DOCS):
             ids, heads, first, owner, seen = batch.column("doc_id").to_pylist(), [], [], [], set()
             for doc_id, text in zip(ids, utf8(batch), strict=True):
@@ -105,8 +110,8 @@ def signatures(docs: DataFrame, buckets: int) -> DataFrame:
                 heads.append((len(found), digest))
                 if doc_id is not None and len(found) and digest not in seen:
                     seen.add(digest)
-                    frequent = late[(found % np.uint64(COUNTERS)).astype(np.int64)]
-                    ordered = np.concatenate([found[~frequent], found[frequent]])
+                    level = level_of[(found % np.uint64(COUNTERS)).astype(np.int64)]
+                    ordered = found[np.argsort(level, kind="stable")]
                     first.append(ordered[:len(found) - needed(len(found)) + 1])
                     owner.append(np.full(len(first[-1]), doc_id, np.int64))
             packed = []
