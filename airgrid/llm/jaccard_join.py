@@ -2,11 +2,13 @@
 
 Two documents link if their shingle sets are at least 80 % alike. Shingles are ordered
 the same way everywhere, rare ones first, and of every set only the first ones
-matter: sets that link must share one of those. The join then works on groups:
+matter: sets that link must share one of those, and it stands even earlier in the
+smaller set, where it is a lead. So only leads look for partners. The join then works
+on groups:
 
 1. Documents are compared with the smallest document of each shared shingle. The links
    found, and equal sets, partition the documents into groups of similar ones.
-2. The matrix holds, for each shingle, the groups whose union contains it. The shingles
+2. The matrix holds, for each shingle, the groups whose union contains it. The leads
    that two groups share bound the likeness of any two members.
 3. Only groups whose bound allows a link are opened and their members compared.
 
@@ -95,8 +97,16 @@ def needed(n: Column | int) -> Column | int:
     return -(-n * PERCENT // 100)
 
 
+def needed_of_larger(n: int) -> int:
+    """As ``needed``, where the linked set is at least as large."""
+    return -(-n * 2 * PERCENT // (100 + PERCENT))
+
+
 def signatures(docs: DataFrame, buckets: int) -> DataFrame:
-    """Per document its number of shingles and a digest of the set; per bucket the packed first shingles."""
+    """Per document its number of shingles and a digest of the set; per bucket the packed first shingles.
+
+    Each packed shingle carries twice its document's id, plus 1 for a lead.
+    """
     levels = zstandard.ZstdCompressor(level=1).compress(frequency_levels(docs).tobytes())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +123,8 @@ def signatures(docs: DataFrame, buckets: int) -> DataFrame:
                     level = level_of[(found % np.uint64(COUNTERS)).astype(np.int64)]
                     ordered = found[np.argsort(level, kind="stable")]
                     first.append(ordered[:len(found) - needed(len(found)) + 1])
-                    owner.append(np.full(len(first[-1]), doc_id, np.int64))
+                    leads = np.arange(len(first[-1])) <= len(found) - needed_of_larger(len(found))
+                    owner.append(2 * doc_id + leads)
             packed = []
             if first:
                 tokens, docs_of = np.concatenate(first), np.concatenate(owner)
@@ -134,7 +145,7 @@ def signatures(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def shared_shingles(packed: DataFrame, partitions: int) -> DataFrame:
-    """(token, doc_id) for the first shingles that two or more documents have."""
+    """(token, doc_id, lead) for the first shingles that two or more documents have, one of them as a lead."""
     def of_bucket(parts: list[bytes]) -> pa.RecordBatch:
         tokens, owners = [], []
         for part in parts:
@@ -145,8 +156,10 @@ def shared_shingles(packed: DataFrame, partitions: int) -> DataFrame:
         token = np.concatenate(tokens) if tokens else np.array([], np.int64)
         owner = np.concatenate(owners) if owners else token
         _, at, counts = np.unique(token, return_inverse=True, return_counts=True)
-        shared = counts[at] > 1
-        return pa.RecordBatch.from_arrays([pa.array(token[shared]), pa.array(owner[shared])], ["token", "doc_id"])
+        lead = (owner & 1).astype(bool)
+        shared = (counts[at] > 1) & (np.bincount(at, lead, len(counts))[at] > 0)
+        return pa.RecordBatch.from_arrays([pa.array(token[shared]), pa.array(owner[shared] >> 1), pa.array(lead[shared])],
+                                          ["token", "doc_id", "lead"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []
@@ -159,7 +172,7 @@ def shared_shingles(packed: DataFrame, partitions: int) -> DataFrame:
         yield of_bucket(parts)
 
     return (packed.select("bucket", "packed").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(gather, "token long, doc_id long"))
+            .mapInArrow(gather, "token long, doc_id long, lead boolean"))
 
 
 def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -191,11 +204,11 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def may_link(shared: Column, least_a: Column, most_a: Column, least_b: Column, most_b: Column) -> Column:
-    """Whether sets of these sizes that share so many first shingles can be alike enough.
+    """Whether sets of these sizes that share so many leads can be alike enough.
 
-    Beyond its first shingles a set has one less than ``needed``; at best all of them are shared.
+    Beyond its leads a set has one less than ``needed_of_larger``; at best all of them are shared.
     """
-    rest = F.greatest(F.ceil(most_a * PERCENT / 100), F.ceil(most_b * PERCENT / 100)) - 1
+    rest = F.ceil(F.least(most_a, most_b) * (2 * PERCENT) / (100 + PERCENT)) - 1
     return ((shared + rest) * (100 + PERCENT) >= (least_a + least_b) * PERCENT) \
         & (most_a * 100 >= least_b * PERCENT) & (most_b * 100 >= least_a * PERCENT)
 
@@ -221,8 +234,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     same = heads.join(equal, "digest").select("a", F.col("doc_id").alias("b")).where("a <> b")
     sizes = heads.where("n_shingles > 0").groupBy("doc_id").agg(F.min("n_shingles").alias("least"),
                                                                 F.max("n_shingles").alias("most"))
-    first = matrix.groupBy("token").agg(F.min("doc_id").alias("a"))
-    stars = matrix.join(first, "token").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).count()
+    first = matrix.groupBy("token").agg(F.min("doc_id").alias("a"), F.min_by("lead", "doc_id").alias("lead_a"))
+    stars = matrix.join(first, "token").where("doc_id <> a and (lead or lead_a)") \
+        .groupBy("a", F.col("doc_id").alias("b")).count()
     near = verified(docs, _possible(stars, sizes, "doc_id"))
     links = same.union(near).checkpoint()
     groups = connected_components(links).checkpoint()
@@ -230,10 +244,11 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     # Groups that share shingles and may still link; only those are opened.
     member = equal.select(F.col("a").alias("doc_id"), F.col("n")).join(groups, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
-    union = matrix.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "token", F.coalesce("component", "doc_id").alias("group")).distinct()
-    other = union.select("token", F.col("group").alias("b"))
-    shared = union.withColumnRenamed("group", "a").join(other, "token").where("a < b").groupBy("a", "b").count()
+    union = matrix.join(groups, F.col("doc_id") == F.col("node"), "left") \
+        .groupBy("token", F.coalesce("component", "doc_id").alias("group")).agg(F.max("lead").alias("lead"))
+    leads = union.where("lead").select("token", F.col("group").alias("by"))
+    shared = leads.join(union, "token").where("by < group or (by > group and not lead)") \
+        .groupBy(F.least("by", "group").alias("a"), F.greatest("by", "group").alias("b")).count()
     extent = member.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     opened = _possible(shared, extent, "group")
     left = member.select(F.col("group").alias("a"), F.col("doc_id").alias("left"), F.col("n").alias("n_left"))
@@ -248,7 +263,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 
 def _possible(shared: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Pairs (a, b) with ``count`` shared first shingles that ``may_link`` allows."""
+    """Pairs (a, b) with ``count`` shared leads that ``may_link`` allows."""
     for side in ("a", "b"):
         shared = shared.join(sizes.select(F.col(key).alias(side), F.col("least").alias(f"least_{side}"),
                                           F.col("most").alias(f"most_{side}")), side)
