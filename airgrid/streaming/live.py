@@ -80,7 +80,11 @@ def start_feature_table(spark: SparkSession, landing_path: str, store: FeatureSt
     """Upsert each batch's live rows into ``store``; quarantine per batch id."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(_batch_live_rows(batch))
+        live = _batch_live_rows(batch).persist()
+        try:
+            store.upsert(live)
+        finally:
+            live.unpersist()
         reconcile.poll_quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
     polls = read_landed_polls(spark, landing_path, files_per_batch)
@@ -155,11 +159,14 @@ def start_forecasts(spark: SparkSession, landing_path: str, store: FeatureStore,
         raise ValueError(f"no model loaded for horizons {sorted(missing)}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        live = _batch_live_rows(batch)
-        store.upsert(live)
-        touched = live.select(SERIES).distinct()
-        obs = store.read().join(touched, SERIES, "left_semi")
-        table.upsert(forecast_rows(obs, models), batch_id + 1)
+        live = _batch_live_rows(batch).persist()
+        try:
+            store.upsert(live)
+            touched = live.select(SERIES).distinct()
+            obs = store.read().join(touched, SERIES, "left_semi")
+            table.upsert(forecast_rows(obs, models), batch_id + 1)
+        finally:
+            live.unpersist()
 
     polls = read_landed_polls(spark, landing_path, files_per_batch)
     writer = polls.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

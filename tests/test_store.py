@@ -46,6 +46,17 @@ def test_upsert_replaces_whole_rows_and_is_repeatable(spark, tmp_path):
     assert len(once) == 5
 
 
+def test_upsert_reads_only_the_months_it_touches(spark, tmp_path):
+    s = _store(spark, tmp_path)
+    s.ensure()
+    s.upsert(_rows(spark, [(0, 10), (24 * 40, 20), (24 * 70, 30)]))
+    stored = s.touched_months(to_store_rows(_rows(spark, [(24 * 40 + 1, 21)])))
+    assert [row["aqi"] for row in stored.collect()] == [20.0]
+    files = stored.select("_metadata.file_path").distinct().collect()
+    assert len(files) == 1 and "event_month=2024-02" in files[0][0]
+    assert s.touched_months(to_store_rows(_rows(spark, [(0, 1)]).limit(0))).count() == 0
+
+
 def test_lower_poll_id_never_replaces_a_higher_one(spark, tmp_path):
     s = _store(spark, tmp_path)
     s.ensure()
