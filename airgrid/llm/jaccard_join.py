@@ -206,9 +206,12 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def may_link(shared: Column, least_a: Column, most_a: Column, least_b: Column, most_b: Column) -> Column:
     """Whether sets of these sizes that share so many leads can be alike enough.
 
-    Beyond its leads a set has one less than ``needed_of_larger``; at best all of them are shared.
+    A shared shingle goes uncounted if it stands behind the leads of both sets or behind the first
+    shingles of one. The smaller set has one less than ``needed_of_larger`` behind its leads, the
+    larger one has one less than ``needed`` behind its first shingles; at best all of them are shared.
     """
-    rest = F.ceil(F.least(most_a, most_b) * (2 * PERCENT) / (100 + PERCENT)) - 1
+    rest = F.greatest(F.ceil(F.least(most_a, most_b) * (2 * PERCENT) / (100 + PERCENT)),
+                      F.ceil(F.greatest(most_a, most_b) * PERCENT / 100)) - 1
     return ((shared + rest) * (100 + PERCENT) >= (least_a + least_b) * PERCENT) \
         & (most_a * 100 >= least_b * PERCENT) & (most_b * 100 >= least_a * PERCENT)
 
@@ -237,7 +240,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     first = matrix.groupBy("token").agg(F.min("doc_id").alias("a"), F.min_by("lead", "doc_id").alias("lead_a"))
     stars = matrix.join(first, "token").where("doc_id <> a and (lead or lead_a)") \
         .groupBy("a", F.col("doc_id").alias("b")).count()
-    near = verified(docs, _possible(stars, sizes, "doc_id"))
+    near = verified(docs, _possible(stars, sizes, "doc_id").select("a", "b"))
     links = same.union(near).checkpoint()
     groups = connected_components(links).checkpoint()
 
@@ -254,7 +257,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     left = member.select(F.col("group").alias("a"), F.col("doc_id").alias("left"), F.col("n").alias("n_left"))
     right = member.select(F.col("group").alias("b"), F.col("doc_id").alias("right"), F.col("n").alias("n_right"))
     pairs = opened.join(left, "a").join(right, "b").where(
-        (F.col("n_left") * 100 >= F.col("n_right") * PERCENT) & (F.col("n_right") * 100 >= F.col("n_left") * PERCENT))
+        may_link(*map(F.col, ("count", "n_left", "n_left", "n_right", "n_right"))))
     more = verified(docs, pairs.select(F.col("left").alias("a"), F.col("right").alias("b")))
     final = connected_components(links.union(more))
     return heads.join(final, F.col("doc_id") == F.col("node"), "left").select(
@@ -263,12 +266,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 
 def _possible(shared: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Pairs (a, b) with ``count`` shared leads that ``may_link`` allows."""
+    """Pairs (a, b, count) with ``count`` shared leads that ``may_link`` allows."""
     for side in ("a", "b"):
         shared = shared.join(sizes.select(F.col(key).alias(side), F.col("least").alias(f"least_{side}"),
                                           F.col("most").alias(f"most_{side}")), side)
     bound = may_link(*map(F.col, ("count", "least_a", "most_a", "least_b", "most_b")))
-    return shared.where(bound).select("a", "b")
+    return shared.where(bound).select("a", "b", "count")
 
 
 def text_classes(spark: SparkSession, data_dir: str) -> DataFrame:

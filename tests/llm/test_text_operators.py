@@ -90,7 +90,7 @@ def test_passages_match_brute_force(docs):
     assert any(removed for _, removed, _ in expected.values())
 
 
-def test_text_classes_match_brute_force(docs):
+def assert_text_classes(docs):
     sets = {}
     for r in docs.collect():
         words = [w.lower() for w in words_of(r.text)]
@@ -103,6 +103,21 @@ def test_text_classes_match_brute_force(docs):
     assert len(set(expected.values())) < len(sets)
 
 
+def test_text_classes_match_brute_force(docs):
+    assert_text_classes(docs)
+
+
+def test_copies_with_rare_text_added_match_brute_force(spark):
+    rng = random.Random(5)
+    texts = []
+    for k in range(40):
+        text = [f"t{k}x{n}" for n in range(rng.randrange(60, 200))]
+        added = [f"a{k}x{n}" for n in range(round(len(text) * (17 + k % 9) / 100))]
+        # The text itself is frequent, so that what is added sorts first.
+        texts += [" ".join(text)] * 12 + [" ".join(text + added)]
+    assert_text_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+
+
 @pytest.mark.parametrize("cell_rows", [4000, 5])
 def test_vector_links_match_brute_force(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", cell_rows)
