@@ -22,7 +22,7 @@ import base64
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -39,14 +39,17 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens lo
 # How the byte-level vocabulary separates text before merging byte pairs.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+MARKERS = {"<|endoftext|>": 50256}
+WHITE = [c for c in map(chr, range(0x3001)) if c.isspace()]
 
 
 class Tokenizer(dict):
     """Byte-level BPE ids as little-endian unsigned 32-bit bytes.
 
-    No token spans the border before a single space, so the ids of a text are those of its
-    space-separated parts. Parts repeat a lot; the ids of the first ``KEPT`` that a worker
-    meets are kept. Texts with runs of spaces are encoded as a whole.
+    No token spans the border before a space between other characters than white space, so the
+    ids of a text are those of its space-separated parts. Parts repeat a lot; the ids of the first
+    ``KEPT`` that a worker meets are kept. Texts where a space adjoins other white space are
+    encoded as a whole, as some tokens hold several blanks.
     """
 
     KEPT = 500_000
@@ -57,8 +60,8 @@ class Tokenizer(dict):
         super().__init__()
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+        self._encode = partial(tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                                 special_tokens=MARKERS).encode, allowed_special="all")
 
     def _bytes(self, text: str) -> bytes:
         return np.array(self._encode(text), dtype="<u4").tobytes()
@@ -70,7 +73,7 @@ class Tokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if "  " in text:
+        if any(c in text and (c + " " in text or " " + c in text) for c in WHITE):
             return self._bytes(text)
         first, *rest = text.split(" ")
         return self._bytes(first) + b"".join(map(self.__getitem__, rest))

@@ -163,6 +163,18 @@ def test_tokens_do_not_depend_on_kept_parts():
         assert encoder.encode(text) == encoder._bytes(text), text
 
 
+def test_ids_of_blanks_and_markers_match_tokenizers():
+    from tokenizers import Tokenizer
+
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(2)
+    encoder, reference = packing.Tokenizer(folder), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    pieces = [" ", " ", " ", "\xa0", "\n", "\t", "\u2003", "\u3000", "a", "b.", "é", "<|endoftext|>", "<|endoftext"]
+    texts = ["a \xa0 \xa0 b", "a <|endoftext|> b", *("".join(rng.choices(pieces, k=12)) for _ in range(3000))]
+    for text in texts:
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == reference.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_secrets_behind_encodings_point_into_the_text():
     secret = "password=hunter2hunter2"  # made up for the test
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
