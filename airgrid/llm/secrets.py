@@ -32,7 +32,7 @@ LEAST_VALUE = 6
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = bytes.maketrans(b"-_", b"+/")
-READABLE = bytes(range(32, 127)) + b"\t\n\r"
+CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
 
 FINDING = "array<struct<kind: string, start: long, end: long, encoded: boolean>>"
 Segment = tuple[int, int, int, bool]  # start in the layer, start and end in the original, decoded
@@ -62,7 +62,11 @@ def decode_run(run: str, most: int) -> str | None:
             return None
         if inflate.unconsumed_tail:
             return None
-    return data.decode("ascii") if data and not data.translate(None, READABLE) else None
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return None
+    return text if text and not CONTROL.search(text) else None
 
 
 def unescape(run: str) -> str | None:

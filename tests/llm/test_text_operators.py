@@ -189,6 +189,14 @@ def test_secrets_behind_encodings_point_into_the_text():
     assert secrets.findings("token=abc", 1 << 20) == []  # too short for a value
 
 
+def test_secrets_beside_encoded_accents_are_found():
+    config = "# Schlüssel für später, contraseña\npassword=hunter2hunter2\n".encode()  # made up for the test
+    for data in (config, gzip.compress(config)):
+        hidden = base64.b64encode(data).decode()
+        assert secrets.findings(f"see {hidden} there", 1 << 20) == [(4, 0, 4 + len(hidden), True)]
+    assert secrets.decode_run(base64.b64encode(b"\x00\x01binary data").decode(), 1 << 20) is None
+
+
 def test_masking_leaves_other_text_alone(spark):
     # The credentials are made up for the test.
     rows = [(1, "x token=abcdef123 y AKIA" + "A" * 16 + " z"), (2, "nothing"), (3, None), (4, "")]
