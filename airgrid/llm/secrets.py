@@ -13,7 +13,9 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,8 @@ LEAST_VALUE = 6
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = bytes.maketrans(b"-_", b"+/")
+RUN = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-.=%\\"
+OVERLAP = 1000  # characters
 CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
 
 FINDING = "array<struct<kind: string, start: long, end: long, encoded: boolean>>"
@@ -48,25 +52,75 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX_KEY.finditer(text)])
 
 
-def decode_run(run: str, most: int) -> str | None:
-    """The text behind a base64 run, inflated if it is compressed; None if that is no readable text."""
+def is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0
+
+
+def inflated(pieces: Iterator[bytes], most: int) -> Iterator[bytes]:
+    """What compressed data holds, every member of it, in pieces of at most ``most`` bytes."""
+    member = zlib.decompressobj(wbits=47)
+    for piece in pieces:
+        out = b""
+        while piece or len(out) == most:
+            if member.eof:
+                member = zlib.decompressobj(wbits=47)
+            try:
+                out = member.decompress(piece, most)
+            except zlib.error:
+                return
+            if out:
+                yield out
+            piece = member.unused_data if member.eof else member.unconsumed_tail
+            if member.eof and not piece:
+                break
+
+
+def payload(data: bytes, most: int) -> Iterator[bytes]:
+    """The data itself or, if it is compressed, even more than once, what it holds."""
+    pieces, outer = iter([data]), None
+    while is_compressed(data) and data != outer:
+        pieces, outer = inflated(pieces, most), data
+        data = next(pieces, b"")
+        pieces = chain([data], pieces)
+    return pieces
+
+
+def kinds_within(pieces: Iterator[bytes], most: int) -> set[int]:
+    """Numbers of the kinds of secrets in a text that is too large to be held.
+
+    It is cut where no encoded run or value goes on, and each part begins with the end of the one before.
+    """
+    decode, kinds, text = getincrementaldecoder("utf-8")("replace").decode, set(), ""
+    for piece in pieces:
+        text += decode(piece)
+        cut = len(text.rstrip(RUN))
+        if cut >= most:
+            kinds |= {kind for _, kind, _, _ in findings(text[:cut], most)}
+            text = text[cut - min(cut, OVERLAP):]
+    return kinds | {kind for _, kind, _, _ in findings(text, most)}
+
+
+def decode_run(run: str, most: int) -> tuple[str | None, set[int]]:
+    """The text behind a base64 run, inflated if it is compressed; None if that is no readable text.
+
+    Of a payload that inflates to more than ``most`` bytes only the kinds of its secrets are returned.
+    """
     body = run.rstrip("=").encode().translate(URL_SAFE)
     if len(body) % 4 == 1:
-        return None
+        return None, set()
     data = binascii.a2b_base64(body + b"=" * (-len(body) % 4))
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        inflate = zlib.decompressobj(wbits=47)
-        try:
-            data = inflate.decompress(data, most)
-        except zlib.error:
-            return None
-        if inflate.unconsumed_tail:
-            return None
+    if is_compressed(data):
+        pieces, held = payload(data, most), bytearray()
+        for piece in pieces:
+            held += piece
+            if len(held) > most:
+                return "\n", kinds_within(chain([bytes(held)], pieces), most)
+        return held.decode("utf-8", "replace") or None, set()
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and not CONTROL.search(text) else None
+        return None, set()
+    return text if text and not CONTROL.search(text) else None, set()
 
 
 def unescape(run: str) -> str | None:
@@ -76,13 +130,23 @@ def unescape(run: str) -> str | None:
     return units.decode("utf-16-be", "replace")
 
 
-def next_layer(text: str, segments: list[Segment], most: int) -> tuple[str, list[Segment]] | None:
-    """The text with its encoded parts decoded, and where its parts come from; None if nothing decodes."""
+def next_layer(text: str, segments: list[Segment], most: int,
+               found: dict[tuple[int, int, int], bool]) -> tuple[str, list[Segment]] | None:
+    """The text with its encoded parts decoded, and where its parts come from; None if nothing decodes.
+
+    Secrets in payloads too large for a layer are added to ``found``.
+    """
     parts = []
     if "%" in text or "\\u" in text:
         parts = [(m.start(), m.end(), unescape(m[0])) for m in ESCAPES.finditer(text)]
     if not parts:
-        parts = [(m.start(), m.end(), decode_run(m[0], most)) for m in BASE64.finditer(text)]
+        for m in BASE64.finditer(text):
+            decoded, kinds = decode_run(m[0], most)
+            parts.append((m.start(), m.end(), decoded))
+            if kinds:
+                begin, stop = original(segments, m.start(), m.end())
+                for kind in kinds:
+                    found.setdefault((begin, kind, stop), True)
     parts = [part for part in parts if part[2] is not None]
     if not parts:
         return None
@@ -120,7 +184,7 @@ def findings(text: str, most: int) -> list[tuple[int, int, int, bool]]:
     found = {span: False for span in scan(text)}
     segments: list[Segment] = [(0, 0, len(text), False)]
     seen = {text}
-    while (layer := next_layer(text, segments, most)) and layer[0] not in seen:
+    while (layer := next_layer(text, segments, most, found)) and layer[0] not in seen:
         text, segments = layer
         seen.add(text)
         for start, kind, end in scan(text):
@@ -133,8 +197,8 @@ def find_secrets(docs: DataFrame, largest_payload: int = 16 << 20) -> DataFrame:
     """``docs`` with ``findings``: kind, start, end (code points, end exclusive) and whether it was encoded.
 
     A null text has no findings. A column named ``findings`` is replaced. A compressed payload
-    that inflates to more than ``largest_payload`` bytes is left as it stands, so that a small
-    text cannot fill a worker's memory.
+    that inflates to more than ``largest_payload`` bytes is scanned in parts of about that size, so
+    memory does not grow with it, only with the longest unbroken run of encoded characters in it.
     """
     kept = docs.drop("findings")
 

@@ -194,7 +194,26 @@ def test_secrets_beside_encoded_accents_are_found():
     for data in (config, gzip.compress(config)):
         hidden = base64.b64encode(data).decode()
         assert secrets.findings(f"see {hidden} there", 1 << 20) == [(4, 0, 4 + len(hidden), True)]
-    assert secrets.decode_run(base64.b64encode(b"\x00\x01binary data").decode(), 1 << 20) is None
+    assert secrets.decode_run(base64.b64encode(b"\x00\x01binary data").decode(), 1 << 20) == (None, set())
+
+
+@pytest.mark.parametrize("most", [1000, 5000, 1 << 20])
+def test_secrets_in_large_and_divided_payloads_are_found(most):
+    rng = random.Random(4)
+    lines = [" ".join(f"w{rng.randrange(9999)}" for _ in range(12)) for _ in range(600)]
+    secret = "password: hunter2hunter2"  # made up for the test
+    inner = base64.b64encode(gzip.compress("\n".join([*lines[:99], secret]).encode())).decode()
+    for line in (secret, quote(secret, safe=""), inner):
+        for at in (0, 1, 299, 600):
+            log = "\n".join([*lines[:at], line, *lines[at:]]).encode()
+            for data in (gzip.compress(log), gzip.compress(gzip.compress(log)), zlib.compress(log),
+                         gzip.compress(b"first") + gzip.compress(b"\x00\n" + log)):
+                hidden = base64.b64encode(data).decode()
+                found = secrets.findings(f"see {hidden} there", most)
+                assert {(kind, encoded) for _, kind, _, encoded in found} == {(0, True)}
+                assert all(4 <= start < end <= 4 + len(hidden) for start, _, end, _ in found)
+    plain = base64.b64encode(gzip.compress("\n".join(lines).encode())).decode()
+    assert secrets.findings(plain, most) == []
 
 
 def test_masking_leaves_other_text_alone(spark):
