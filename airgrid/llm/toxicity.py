@@ -29,10 +29,13 @@ from airgrid.llm.text import documents, labels, slices, utf8
 LEXICON = (b"idiot", b"moron", b"stupid", b"loser", b"pathetic", b"worthless", b"disgusting", b"scum", b"trash",
            b"clown", b"imbecile", b"dumb", b"filth", b"vermin", b"coward", b"bastard", b"bitch", b"asshole",
            b"fuck", b"fucking", b"shit", b"slut", b"whore", b"retard", b"degenerate", b"parasite")
-PATTERNS = tuple(re.compile(p) for p in (
-    rb"\byou(?: are|'re)? (?:all )?(?:an? |such an? |so )?(?:idiot|moron|loser|clown|stupid|pathetic|worthless)",
-    rb"\bshut (?:the \w+ )?up\b", rb"\b(?:kill|hang) yourself\b", rb"\bgo (?:to hell|die)\b",
-    rb"\bi (?:hate|despise) (?:you|them all)\b", rb"\b(?:piece|pieces) of (?:shit|trash|garbage|filth)\b"))
+# Patterns of abuse, each behind a text that all its matches contain.
+PATTERNS = tuple((part, re.compile(p)) for part, p in (
+    (b"you",
+     rb"\byou(?: are|'re)? (?:all )?(?:an? |such an? |so )?(?:idiot|moron|loser|clown|stupid|pathetic|worthless)"),
+    (b"shut ", rb"\bshut (?:the \w+ )?up\b"), (b" yourself", rb"\b(?:kill|hang) yourself\b"),
+    (b"go ", rb"\bgo (?:to hell|die)\b"), (b"i ", rb"\bi (?:hate|despise) (?:you|them all)\b"),
+    (b"piece", rb"\b(?:piece|pieces) of (?:shit|trash|garbage|filth)\b")))
 BEGINNINGS = range(4, 10)  # bytes
 BUCKETS = 1 << 15
 MARKS = bytes.maketrans(b".,;:!?\"()[]{}|*#$%&<>", b" " * 21)
@@ -64,10 +67,9 @@ class Voters:
         fired = [self.number[w] for w in words.intersection(LEXICON)]
         if any(not self.wanted.isdisjoint({w[:n] for w in words}) for n in self.lengths):
             fired += [self.number[s + b"*"] for s in beginnings(words) if s + b"*" in self.number]
-        if fired or b"you" in words:
-            lowered = text.lower()
-            fired += [len(self.number) + k for k, pattern in enumerate(PATTERNS) if pattern.search(lowered)]
-        return fired
+        lowered = text.lower()
+        return fired + [len(self.number) + k for k, (part, pattern) in enumerate(PATTERNS)
+                        if part in lowered and pattern.search(lowered)]
 
 
 def learned_starts(found: list[bytes], target: np.ndarray, most: int = 200, doubt: float = 14.0) -> list[bytes]:

@@ -287,6 +287,15 @@ def test_held_out_labels_are_predicted(spark, data_root, query, label, least):
     assert len(shares) == 2 and min(shares.values()) >= least
 
 
+def test_each_pattern_of_abuse_votes_alone():
+    voters = toxicity.Voters([])
+    # The sentences are made up for the test.
+    for k, text in enumerate((b"You're clowns.", b"Shut up!", b"Go kill yourself", b"they can go to hell",
+                              b"I despise them all", b"A piece of garbage")):
+        assert voters.votes(text, toxicity.distinct_words(text)) == [len(toxicity.LEXICON) + k], text
+    assert voters.votes(b"They shut the door", {b"they", b"shut", b"the", b"door"}) == []
+
+
 def test_models_without_labels_keep_documents(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     scored = quality_classifier.score_quality(docs, quality_classifier.train(docs, none, F.lit(True)))
