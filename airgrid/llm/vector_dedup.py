@@ -60,6 +60,7 @@ def link_cell(table: pa.Table, budget: float, threshold: float) -> pa.Table:
     starts = block_starts(size)
     share, reach = budget / len(starts), np.sqrt(budget / len(starts))
     end = [*starts[1:], size][block]
+    corner = [starts[block], min(starts[block] + 1, end - 1)]
     near, links, root = turned[:, starts[block]:end], np.zeros(len(ids), np.int64), ids.copy()
     length, pairs = (near * near).sum(1), []
     for at in range(0, len(ids), 500):
@@ -72,9 +73,9 @@ def link_cell(table: pa.Table, budget: float, threshold: float) -> pa.Table:
         for some in range(0, len(i), 20_000):
             a, b = i[some:some + 20_000], j[some:some + 20_000]
             squares = np.add.reduceat((turned[a] - turned[b]) ** 2, starts, axis=1)
-            middle = np.floor((turned[a, starts[block]:][:, :2] + turned[b, starts[block]:][:, :2]) / 4 / reach)
+            middle = np.floor((turned[a][:, corner] + turned[b][:, corner]) / 4 / reach)
             first = (squares <= share + 1e-9).argmax(1) == block
-            here = (middle[:, 0] == cell[0]) & (middle[:, -1] == cell[1])
+            here = (middle[:, 0] == cell[0]) & (middle[:, 1] == cell[1])
             linked = first & here & ((unit[a] * unit[b]).sum(1) >= threshold)
             pairs.append((a[linked], b[linked]))
     if pairs:

@@ -118,14 +118,14 @@ def test_copies_with_rare_text_added_match_brute_force(spark):
     assert_text_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
 
 
-@pytest.mark.parametrize("cell_rows", [4000, 5])
-def test_vector_links_match_brute_force(spark, monkeypatch, cell_rows):
+@pytest.mark.parametrize("cell_rows, size", [(4000, 16), (5, 16), (4000, 3), (4000, 8), (4000, 12)])
+def test_vector_links_match_brute_force(spark, monkeypatch, cell_rows, size):
     monkeypatch.setattr(vector_dedup, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(1)
-    base = rng.normal(size=(40, 16))
+    base = rng.normal(size=(40, size))
     vectors = np.concatenate([base, base + rng.normal(scale=0.25, size=base.shape), base[:5]]).astype(np.float32)
     rows = [(k, v.tolist(), k % 2 if k < 80 else k % 40 % 2) for k, v in enumerate(vectors)]
-    odd = [(100, None, 1), (101, [0.0] * 16, 1), (102, [float("nan")] * 16, 1), (103, rows[0][1], None), (104, [], 0)]
+    odd = [(100, None, 1), (101, [0.0] * size, 1), (102, [float("nan")] * size, 1), (103, rows[0][1], None), (104, [], 0)]
     found = vector_dedup.near_duplicate_vectors(
         spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")).collect()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
