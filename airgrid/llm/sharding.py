@@ -62,6 +62,5 @@ def assign_shards(df: DataFrame, keys: list[str], shards: list[str], table_size:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard among 64, by its id."""
-    docs = documents(spark, data_dir).select("doc_id", "source", "lang", "n_chars")
-    return assign_shards(docs, ["doc_id"], [f"shard-{n:03d}" for n in range(64)])
+    """Every document with its shard among 64, by its id."""
+    return assign_shards(documents(spark, data_dir), ["doc_id"], [f"shard-{n:03d}" for n in range(64)])

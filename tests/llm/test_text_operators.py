@@ -277,6 +277,13 @@ def test_shards_are_even_and_mostly_stay_put(spark):
     assert found.count() == 1000 and found.where("doc_id is null").select("shard").distinct().count() == 10
 
 
+def test_sharded_documents_are_whole(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, placed = spark.read.parquet(f"{folder}/documents.parquet"), sharding.sharded_documents(spark, folder)
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert placed.drop("slot", "shard").exceptAll(docs).count() == 0 and placed.count() == docs.count()
+
+
 @pytest.mark.parametrize("query, label, least", [
     (quality_classifier.quality_scores, "quality", 0.95), (toxicity.toxicity_scores, "toxic", 0.8)])
 def test_held_out_labels_are_predicted(spark, data_root, query, label, least):
