@@ -59,6 +59,11 @@ def lead_columns(w) -> dict[str, Column]:
     return {name: F.lead("aqi", k).over(w) for name, k in LEADS.items()}
 
 
+def known_columns(w) -> dict[str, Column]:
+    """When each target was measured."""
+    return {f"known_day{h}": F.lead(TIME, k).over(w) for h, k in HORIZON_ROWS.items()}
+
+
 BLOCK_ROWS = 100_000
 # Rows are first numbered within each wall-clock hour; the text sorts in time
 # order and does not depend on the session time zone.
@@ -111,7 +116,7 @@ def _with_halo(numbered: DataFrame, block_rows: int, after: int) -> DataFrame:
 
 
 def with_features(usable: DataFrame, targets: bool, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Usable rows with the ten derived features, and the three targets if asked."""
+    """Usable rows with the ten derived features, and the three targets with their times if asked."""
     if block_rows < max(REACH_BEFORE, REACH_AFTER):
         raise ValueError(f"blocks must hold at least {max(REACH_BEFORE, REACH_AFTER)} rows")
     numbered = positions(usable, "_pos")
@@ -119,7 +124,7 @@ def with_features(usable: DataFrame, targets: bool, block_rows: int = BLOCK_ROWS
     w = Window.partitionBy(SERIES, "_block").orderBy("_pos")
     cols = {**lag_columns(w), **rolling_columns(w), **change_columns(w)}
     if targets:
-        cols.update(lead_columns(w))
+        cols.update(lead_columns(w) | known_columns(w))
     return blocks.withColumns(cols).where(F.col("_home")).drop("_pos", "_block", "_home")
 
 
@@ -132,9 +137,13 @@ def with_features_per_series(usable: DataFrame, targets: bool) -> DataFrame:
     return usable.withColumns(cols)
 
 
-def training_frame(usable: DataFrame) -> DataFrame:
-    """Features and targets, keeping only rows with no NULL in any column."""
-    return with_features(usable, targets=True).select(*TRAINING_COLUMNS).na.drop(how="any")
+def training_frame(usable: DataFrame, known: bool = False) -> DataFrame:
+    """Features and targets, keeping only rows with no NULL in any column.
+
+    With ``known``, ``known_day1`` to ``known_day3`` tell when each target was measured.
+    """
+    times = [f"known_day{h}" for h in HORIZON_ROWS] if known else []
+    return with_features(usable, targets=True).select(*TRAINING_COLUMNS, *times).na.drop(how="any")
 
 
 def recent_rows(usable: DataFrame, rows: int = 82) -> DataFrame:

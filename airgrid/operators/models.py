@@ -2,21 +2,21 @@
 
 Linear models are scored as one generated column expression
 (intercept + sum of weight x feature), so scoring stays inside whole-stage
-codegen. The ridge fit reduces the training rows to a 25 x 25 Gram matrix
-with two distributed aggregations and solves the small system on the driver;
-only the matrix, never the rows, leaves the executors.
+codegen. The ridge fit reduces the training rows to one matrix of sums of
+products and solves the small system on the driver; only the matrix, never the
+rows, leaves the executors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airgrid.operators.moments import cross_products, solve_ridge
 from airgrid.schema import FAMILIES, MODEL_FEATURES
 
 
@@ -104,52 +104,18 @@ def fit_ridge(train: DataFrame, labels: list[str], features: list[str] = MODEL_F
               alpha: float = 1.0) -> dict[str, LinearModel]:
     """Ridge regressions (penalty ``alpha``, unscaled features, free intercept).
 
-    Minimises sum (y - b - w.x)^2 + alpha |w|^2 for each label. Features are
-    centred with a first pass of means, the centred cross products come from a
-    second pass, and (Xc'Xc + alpha I) w = Xc'yc is solved on the driver.
-    Features that are exactly constant get weight 0 and drop out.
+    Minimises sum (y - b - w.x)^2 + alpha |w|^2 for each label, all from one pass over the rows. Features
+    that are exactly constant get weight 0 and drop out.
     """
-    x = [F.col(c).cast("double") for c in features]
-    y = [F.col(c).cast("double") for c in labels]
-    first = train.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)],
-        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(x)],
-        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(x)],
-        *[F.avg(c).alias(f"my{k}") for k, c in enumerate(y)],
-    ).first()
-    if first is None or first["n"] == 0:
+    columns = [*features, *labels]
+    first = train.select(*[F.col(c).cast("double") for c in columns]).first()
+    if first is None:
         return {}
-    p = len(features)
-    means = [first[f"m{i}"] for i in range(p)]
-    ymeans = [first[f"my{k}"] for k in range(len(labels))]
-    active = [i for i in range(p) if first[f"lo{i}"] != first[f"hi{i}"]]
-    xc = {i: x[i] - F.lit(means[i]) for i in active}
-    yc = {k: y[k] - F.lit(ymeans[k]) for k in range(len(labels))}
-    aggs = []
-    for a, i in enumerate(active):
-        for j in active[a:]:
-            aggs.append(F.sum(xc[i] * xc[j]).alias(f"g{i}_{j}"))
-        for k in yc:
-            aggs.append(F.sum(xc[i] * yc[k]).alias(f"r{i}_{k}"))
-    second = train.agg(*aggs).first() if aggs else None
-    q = len(active)
-    gram = np.zeros((q, q))
-    rhs = np.zeros((q, len(labels)))
-    for a, i in enumerate(active):
-        for b in range(a, q):
-            j = active[b]
-            gram[a, b] = gram[b, a] = second[f"g{i}_{j}"]
-        for k in yc:
-            rhs[a, k] = second[f"r{i}_{k}"]
-    solved = np.linalg.solve(gram + alpha * np.eye(q), rhs) if q else np.zeros((0, len(labels)))
+    products = cross_products(train.withColumn("_all", F.lit(0)), columns, list(first), "_all")[0]
     models = {}
-    for k, label in enumerate(labels):
-        weights = np.zeros(p)
-        for a, i in enumerate(active):
-            weights[i] = solved[a, k]
-        intercept = ymeans[k] - float(np.dot(weights, np.array(means, dtype=float)))
-        models[label] = LinearModel(float(intercept), tuple(float(w) for w in weights), tuple(features))
+    for k, label in enumerate(labels, len(features)):
+        intercept, weights = solve_ridge(products, list(first), len(features), k, alpha)
+        models[label] = LinearModel(intercept, tuple(map(float, weights)), tuple(features))
     return models
 
 

@@ -4,28 +4,24 @@ The sample is a fixed function of the rows and a seed: rows are ordered by
 a seeded hash of their key and the first ``min(1000, n)`` are taken, which
 Spark plans as a per-task top-k, so no task ever holds more than 1000 rows.
 Linear models are explained exactly relative to the sample mean
-(phi_j = w_j (x_j - mean_j)); tree models with path-dependent TreeSHAP (``airgrid.operators.treeshap``).
+(phi_j = w_j (x_j - mean_j)); tree models by path-dependent Shapley values over their stored
+nodes (``airgrid.operators.trees``).
 """
 
 from __future__ import annotations
 
 import warnings
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgrid.operators import features
-from airgrid.operators.models import HorizonModel, load_horizon_models
-from airgrid.operators.treeshap import read_ensemble, tree_attribution_rows
-from airgrid.plans import training
+from airgrid.operators import features, trees
+from airgrid.operators.models import HorizonModel, latest_by_horizon, load_horizon_models
 from airgrid.plans.observations import usable_observations
-from airgrid.schema import FAMILIES, HORIZONS, KEY, MODEL_FEATURES
+from airgrid.schema import HORIZONS, KEY, MODEL_FEATURES
 from airgrid.session import run_dir
 from airgrid.sources import tables
 
-TREE_FAMILIES = FAMILIES[1:]
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
 
@@ -84,85 +80,67 @@ def importance(attributions: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of each horizon ranked by mean absolute attribution."""
-    return importance(linear_attributions(spark, data_dir))
+def registered_trees(saved: DataFrame, model_trees: DataFrame) -> DataFrame:
+    """(model_id, horizon, weight, nodes) for each tree of the registry rows that are no linear models."""
+    kept = saved.where("coefficients IS NULL").select("model_id", "horizon", "path")
+    return model_trees.join(F.broadcast(kept), "path").select("model_id", "horizon", "tree_no", "weight", "nodes")
 
 
-def _tree_parts(spark: SparkSession, sample: DataFrame, paths: dict[int, str]) -> list[DataFrame]:
-    parts = []
-    for h, path in sorted(paths.items()):
-        trees = read_ensemble(spark, path)
-        parts.append(tree_attribution_rows(spark, sample, trees, MODEL_FEATURES, h).drop("base"))
-    return parts
-
-
-def _loadable_tree_paths(spark: SparkSession, loaded: dict[int, HorizonModel]) -> dict[int, str]:
-    """Tree-family models whose saved artefact can be read."""
-    found = {}
-    for h, model in loaded.items():
-        if model.linear is None and model.family in TREE_FAMILIES and model.path:
-            try:
-                spark.read.text(f"{model.path}/metadata").first()
-            except AnalysisException:
-                continue
-            found[h] = model.path
-    return found
+def written_sample(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The explanation sample, written once, as each model reads it."""
+    sample_rows(features.training_frame(usable_observations(spark, data_dir))).write.parquet(f"{out}/sample")
+    return spark.read.parquet(f"{out}/sample")
 
 
-def explain_models(spark: SparkSession, frame: DataFrame, loaded: dict[int, HorizonModel], out: str) -> DataFrame:
-    """Sample, attribute with the explainer matching each model, rank, and write both tables.
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered forest and boosted model explained over the sampled training rows.
 
-    Linear models get exact linear attributions; forest and boosted models
-    path-dependent TreeSHAP when their saved artefact can be read. A warning
-    names the horizons whose model cannot be loaded; they have no rows.
+    One row per model, sampled row and feature: ``base`` plus all ``phi`` of a row is its ``prediction``.
     """
-    sample = sample_rows(frame).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
+    sample = written_sample(spark, data_dir, run_dir(spark, "tree_attributions"))
+    saved = tables.saved_models(spark, data_dir)
+    found = trees.tree_attributions(sample, registered_trees(saved, tables.model_trees(spark, data_dir)), MODEL_FEATURES)
+    return found.join(F.broadcast(saved.select("model_id", "horizon")), "model_id").select(
+        "horizon", "model_id", *KEY, "feature", "value", "phi", "base", "prediction")
+
+
+def explain_models(sample: DataFrame, saved: DataFrame, model_trees: DataFrame) -> DataFrame:
+    """Attribution rows of each horizon's newest registered model, linear or tree.
+
+    A warning names horizons whose model is neither linear nor has stored trees; they have no rows.
+    """
+    spark, newest = sample.sparkSession, latest_by_horizon(saved)
+    loaded = load_horizon_models(saved, HORIZONS)
+    columns = ["horizon", *KEY, "feature", "value", "phi"]
+    found = _empty_attributions(spark)
     linear = linear_attribution_rows(sample, loaded)
     if linear is not None:
-        parts.append(linear)
-    paths = _loadable_tree_paths(spark, loaded)
-    unexplained = sorted(h for h in HORIZONS if h not in paths and (h not in loaded or loaded[h].linear is None))
+        found = found.unionByName(linear)
+    nodes = registered_trees(newest, model_trees)
+    stored = {row["horizon"] for row in nodes.select("horizon").distinct().collect()}
+    if stored:
+        named = F.broadcast(newest.select("horizon", "model_id"))
+        found = found.unionByName(trees.tree_attributions(sample, nodes, MODEL_FEATURES).join(named, "model_id").select(*columns))
+    unexplained = [h for h in HORIZONS if loaded[h].linear is None and h not in stored]
     if unexplained:
         warnings.warn(f"no readable model to explain for horizons {unexplained}", stacklevel=2)
-    parts.extend(_tree_parts(spark, sample, paths))
-    attributions = _empty_attributions(spark)
-    for p in parts:
-        attributions = attributions.unionByName(p)
-    attributions.write.mode("overwrite").parquet(f"{out}/attributions")
-    sample.unpersist()
-    ranked = importance(spark.read.parquet(f"{out}/attributions"))
-    ranked.write.mode("overwrite").parquet(f"{out}/importance")
-    return spark.read.parquet(f"{out}/importance")
+    return found
 
 
-def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Path-dependent Shapley values of each horizon's 200-tree forest over the explanation sample.
+def explain_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each horizon's newest model ranked by importance.
 
-    The forests are fitted as ``fit_forest`` fits them, saved, read back as
-    node tables and explained row batch by row batch on the executors.
+    Also writes the attributions behind the ranking, ``attributions``, beside the returned ``importance``.
     """
-    usable = usable_observations(spark, data_dir)
-    out = run_dir(spark, "tree_attributions")
-    fitted = training.fit_trees(spark, training.split_frame(usable), [training.FOREST])
-    paths = {}
-    for _, h, model, _, _, _ in fitted:
-        if model is not None:
-            paths[h] = f"{out}/models/target_day{h}"
-            model.write().overwrite().save(paths[h])
-    sample = sample_rows(features.training_frame(usable)).persist(StorageLevel.MEMORY_AND_DISK)
-    attributions = _empty_attributions(spark)
-    for part in _tree_parts(spark, sample, paths):
-        attributions = attributions.unionByName(part)
-    attributions.write.mode("overwrite").parquet(f"{out}/attributions")
-    sample.unpersist()
-    return spark.read.parquet(f"{out}/attributions")
-
+    out = run_dir(spark, "explain")
+    found = explain_models(written_sample(spark, data_dir, out), tables.saved_models(spark, data_dir),
+                           tables.model_trees(spark, data_dir))
+    found.write.parquet(f"{out}/attributions")
+    importance(spark.read.parquet(f"{out}/attributions")).write.parquet(f"{out}/importance")
+    return spark.read.parquet(f"{out}/importance")
 
-def explain_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each horizon's registered model explained over the sampled training rows."""
-    loaded = load_horizon_models(tables.saved_models(spark, data_dir), HORIZONS)
-    frame = features.training_frame(usable_observations(spark, data_dir))
-    return explain_models(spark, frame, loaded, run_dir(spark, "explain"))
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each horizon's newest model ranked by mean absolute attribution."""
+    sample = written_sample(spark, data_dir, run_dir(spark, "feature_importance"))
+    return importance(explain_models(sample, tables.saved_models(spark, data_dir), tables.model_trees(spark, data_dir)))

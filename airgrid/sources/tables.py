@@ -14,6 +14,7 @@ HOURLY_PAYLOADS = "hourly_payloads"
 HISTORY_LOG = "history_log"
 CURRENT_POLLS = "current_polls"
 SAVED_MODELS = "saved_models"
+MODEL_TREES = "model_trees"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +43,7 @@ def current_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SAVED_MODELS)
+
+
+def model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, MODEL_TREES)
