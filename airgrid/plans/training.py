@@ -118,33 +118,36 @@ def _evaluate(predicted: DataFrame, label: str) -> DataFrame:
     ).drop("_g")
 
 
-TRAINING_PARTITIONS = 32
+# A tree learner sends the split statistics of every node from each partition, whatever its size,
+# so few large partitions are faster and need less memory.
+PARTITION_ROWS = 50_000
+FITS_AT_ONCE = 3
 
 
-def laid_out(frame: DataFrame) -> DataFrame:
-    """``frame`` in a fixed number of partitions by key, sorted within each.
+def laid_out(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame``, of ``rows`` rows, in partitions by key, sorted within each.
 
     Tree learners draw their samples per partition, so with this layout the fitted trees depend on
     the rows and the seed alone, not on input files or cores.
     """
-    return frame.repartition(TRAINING_PARTITIONS, *KEY).sortWithinPartitions(*KEY)
+    return frame.repartition(1 + rows // PARTITION_ROWS, *KEY).sortWithinPartitions(*KEY)
 
 
 def fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **params) -> list[tuple]:
     """Fit one ensemble per (family, horizon); return (family, horizon, model, n_train, n_test, metrics).
 
-    All fits share one persisted, assembled frame and are submitted from
+    All fits share one persisted, assembled frame; a few at a time are submitted from
     concurrent threads, so their Spark jobs run side by side.
     """
     assembled = models.assemble(split).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = assembled.where(F.col("split") == "train").count()
         n_test = assembled.where(F.col("split") == "test").count()
-        sized = laid_out(assembled).persist(StorageLevel.MEMORY_AND_DISK)
+        sized = laid_out(assembled, n_train + n_test).persist(StorageLevel.MEMORY_AND_DISK)
         train = sized.where(F.col("split") == "train")
         test = sized.where(F.col("split") == "test")
         jobs = [(family, h) for family in families for h in HORIZONS]
-        budget = max(16, models.split_stats_budget_mb(spark) // len(jobs))
+        budget = max(16, models.split_stats_budget_mb(spark))
 
         def fit(job: tuple[str, int]) -> tuple:
             family, h = job
@@ -156,7 +159,7 @@ def fit_trees(spark: SparkSession, split: DataFrame, families: list[str], **para
             scored = _evaluate(fitted.transform(test), label).first()
             return (family, h, fitted, n_train, n_test, scored)
 
-        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
             results = list(pool.map(fit, jobs))
         sized.unpersist()
     finally:
