@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json_object(body: Column) -> Column:
     """True when the text parses as a JSON object (error objects included).
 
     NULL, empty, truncated, HTML or plain-text bodies, JSON arrays and JSON
     scalars are all false, and so are objects followed by anything else and
-    texts in single quotes, which the key reader alone would accept.
+    texts in single quotes, which the key reader alone would accept. An object
+    may name a key twice.
     """
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    strict = F.try_parse_json(body).isNotNull()
+    strict = F.from_json(body, "_malformed STRING", STRICT).getField("_malformed").isNull()
     return F.coalesce(F.json_object_keys(body).isNotNull() & alone & strict, F.lit(False))

@@ -23,8 +23,8 @@ def is_local_time_text(text: Column) -> Column:
 
 
 def is_slot_text(text: Column) -> Column:
-    """True for a valid time written ``YYYY-MM-DDTHH:MM``, as hourly responses list them."""
-    return is_local_time_text(text) & (F.length(text) == 16) & (F.substring(text, 11, 1) == "T")
+    """True for a valid time written with a ``T``, as hourly responses list them; seconds are optional."""
+    return is_local_time_text(text) & (F.substring(text, 11, 1) == "T")
 
 
 def parse_local_time(text: Column) -> Column:

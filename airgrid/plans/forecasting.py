@@ -15,7 +15,7 @@ from airgrid.operators import features
 from airgrid.operators import forecast as ops
 from airgrid.operators.models import load_horizon_models
 from airgrid.operators.reconcile import usable_rows
-from airgrid.plans.store import published_observations
+from airgrid.plans.store import stored_observations
 from airgrid.schema import HORIZONS
 from airgrid.sources import tables
 
@@ -27,7 +27,7 @@ def forecast_from(obs: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_from(published_observations(spark, data_dir), tables.saved_models(spark, data_dir))
+    return forecast_from(stored_observations(spark, data_dir), tables.saved_models(spark, data_dir))
 
 
 def forecast_3day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,4 +120,4 @@ WITH {OBSERVATIONS_CTE}
 SELECT {OBS_LIST}, CAST(row_number() OVER (PARTITION BY series_id ORDER BY timestamp) - 1 AS BIGINT) AS row_idx
 FROM observations
 """
-OBSERVATION_LOAD_FALLBACK_SQL = f"WITH {OBSERVATIONS_CTE}\nSELECT {OBS_LIST}, 'view' AS loaded_from FROM observations"
+OBSERVATION_LOAD_FALLBACK_SQL = f"WITH {OBSERVATIONS_CTE}\nSELECT {OBS_LIST} FROM observations"

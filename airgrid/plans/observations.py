@@ -194,8 +194,3 @@ def export_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder with ``rows`` and read it back with the declared schema."""
     write_csv_replace(rows.select(*OBSERVATION_COLUMNS), path)
     return read_csv_or_empty(spark, path, OBSERVATION_SCHEMA)
-
-
-def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations written as a CSV folder and read back."""
-    return export_csv(spark, observations(spark, data_dir), f"{run_dir(spark, 'csv_export')}/observations")

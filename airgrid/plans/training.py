@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from airgrid.operators import features, metrics, models
 from airgrid.operators.reconcile import usable_rows
 from airgrid.plans.observations import usable_observations
-from airgrid.plans.store import input_tag, published_observations
+from airgrid.plans.store import input_tag, stored_observations
 from airgrid.schema import FAMILIES, HORIZONS, KEY
 from airgrid.session import run_dir, shared_dir
 from airgrid.sources import tables
@@ -264,7 +264,7 @@ def run_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     """
     root = training_root(spark, data_dir)
     out = f"{root}/{uuid.uuid4().hex}"
-    board, winners = train_and_select(spark, published_observations(spark, data_dir), out)
+    board, winners = train_and_select(spark, stored_observations(spark, data_dir), out)
     spark.createDataFrame([(h, fam, path, m["rmse"], m["mae"], m["r2"]) for h, (fam, path, m) in winners.items()],
                           WINNERS_SCHEMA).write.mode("overwrite").parquet(f"{out}/winners")
     spark.createDataFrame([(out, dt.datetime.now(dt.timezone.utc))], RUNS_SCHEMA) \

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airgrid.operators import features, forecast, reconcile
 from airgrid.operators.models import HorizonModel
 from airgrid.schema import HORIZONS, SERIES
-from airgrid.sources.csvfiles import CSV_OPTIONS
+from airgrid.sources.csvfiles import CSV_OPTIONS, on_one_line, texts
 from airgrid.sources.store import FeatureStore
 
 POLL_SCHEMA = T.StructType([
@@ -61,7 +61,7 @@ def start_live_log(spark: SparkSession, landing_path: str, log_path: str, quaran
     polls = read_landed_polls(spark, landing_path, files_per_batch)
     live = reconcile.live_rows(polls)
     log = _trigger(
-        live.writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
+        texts(live, on_one_line).writeStream.format("csv").options(**CSV_OPTIONS).outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/live_log"), available_now).start(log_path)
     quarantined = reconcile.poll_quarantine(polls)
     quarantine = _trigger(

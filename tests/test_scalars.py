@@ -87,15 +87,17 @@ def test_chunk_counts(spark, days, chunks):
 
 def test_only_whole_json_objects_count(spark):
     # Bodies are made up for the test.
-    bodies = ['{"a":1}', '{"a":1} junk', '{"a":1}{"b":2}', "{'a':1}", "[1]", "", None]
-    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
-    assert [r[0] for r in rows.select(is_json_object(F.col("body"))).collect()] == [True] + [False] * 6
+    good = ['{"a":1}', ' {"a":1,"a":2} ', "{}", '{"a":{"b":[1,{"c":null}]},"d":"\\u00e9"}']
+    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":\'b\'}', '{"a":{"b":NaN}}', '{"a":[1,}', "[1]", "", None]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    assert [r[0] for r in rows.select(is_json_object(F.col("body"))).collect()] == [True] * len(good) + [False] * len(bad)
 
 
 def test_times_allow_nothing_after_them_and_slots_need_a_t(spark):
-    rows = spark.createDataFrame([("2024-08-02T00:00",), ("2024-08-02T00:00\n",), ("2024-08-02 00:00",)], "t string")
+    rows = spark.createDataFrame([("2024-08-02T00:00",), ("2024-08-02T00:00\n",), ("2024-08-02 00:00",),
+                                  ("2024-08-02T00:00:00",), ("2024-08-02T00:00:00.5",), ("2024-08-02T24:00",)], "t string")
     assert [tuple(r) for r in rows.select(is_local_time_text(F.col("t")), is_slot_text(F.col("t"))).collect()] == [
-        (True, True), (False, False), (True, False)]
+        (True, True), (False, False), (True, False), (True, True), (True, True), (False, False)]
 
 
 def test_time_text_ignores_the_session_zone(spark):

@@ -115,7 +115,9 @@ def test_live_log_appends_without_rewriting(spark, tmp_path):
     assert min(r["timestamp"] for r in back) == at
 
 
-def test_csv_keeps_blanks_and_quotes(spark, tmp_path):
-    rows = spark.createDataFrame([(" a ", 1), ("d,\"e\"", 3)], "series_id string, n int")
+def test_csv_keeps_blanks_quotes_and_line_breaks(spark, tmp_path):
+    texts = [" a ", "d,\"e\"", "", None, "two\nlines\r\n", "\\n", "\\\\n\n\\", "\\e", "\\", "\"", "\\\"", "#x", ","]
+    rows = spark.createDataFrame([(text, k) for k, text in enumerate(texts)], "series_id string, n int")
     append_csv(rows, str(tmp_path / "log"))
-    assert sorted(read_csv(spark, str(tmp_path / "log"), rows.schema).collect()) == sorted(rows.collect())
+    back = {r["n"]: r["series_id"] for r in read_csv(spark, str(tmp_path / "log"), rows.schema).collect()}
+    assert back == dict(enumerate(texts))
