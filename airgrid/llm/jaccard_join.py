@@ -3,16 +3,16 @@
 Two documents link if their shingle sets are at least 80 % alike. Shingles are ordered
 the same way everywhere, rare ones first, and of every set only the first ones
 matter: sets that link must share one of those, and it stands even earlier in the
-smaller set, where it is a lead. So only leads look for partners. The join then works
-on groups:
+smaller set, where it is a lead. So only leads look for partners, and they look for groups:
 
-1. Documents are compared with the smallest document of each shared shingle. The links
-   found, and equal sets, partition the documents into groups of similar ones.
-2. The matrix holds, for each shingle, the groups whose union contains it. The leads
-   that two groups share bound the likeness of any two members.
-3. Only groups whose bound allows a link are opened and their members compared.
+1. Documents that share first shingles with the same smallest document form a group of similar ones.
+2. The matrix holds, for each shingle, the groups whose union of first shingles contains it. The leads that
+   a document finds in a group's union bound its likeness to any member.
+3. Only groups whose bound allows a link are opened. The document travels there once, and one task counts the shingles
+   that it shares with each member. Large groups are compared in parts.
 
-Each comparison that counts is made on the whole texts. How frequent shingles are only
+What a join produces therefore grows with documents and groups, not with pairs of members. Each
+count is made on whole texts. How frequent shingles are only
 affects speed; it comes from counters whose number does not depend on the corpus.
 """
 
@@ -36,6 +36,7 @@ SHINGLE = 5
 PERCENT = 80
 COUNTERS, SEGMENTS = 1 << 24, 64
 CHUNK_DOCS = 1000
+PART_SHINGLES = 2_000_000  # of the members of a group that one task compares
 FIELDS = ["bucket", "packed", "doc_id", "n_shingles", "digest"]
 
 
@@ -175,45 +176,61 @@ def shared_shingles(packed: DataFrame, partitions: int) -> DataFrame:
             .mapInArrow(gather, "token long, doc_id long, lead boolean"))
 
 
-def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) of document ids whose whole texts link."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=3).compress
-        for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(compress, utf8(batch)), pa.binary())],
-                                             ["id", "body"])
+def may_link(shared: Column, n: Column, least: Column, most: Column) -> Column:
+    """Whether a set of ``n`` shingles can be alike enough to one of ``least`` to ``most`` that has ``shared`` of its leads.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        last, right = None, None
-        for batch in slices(batches):
-            linked = []
-            for left, other in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                if other != last:
-                    last, right = other, shingles(unpack(other))
-                left = shingles(unpack(left))
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(both > 0 and 100 * both >= PERCENT * (len(left) + len(right) - both))
-            keep = batch.filter(pa.array(linked, pa.bool_()))
-            yield pa.RecordBatch.from_arrays([keep.column("a"), keep.column("b")], ["a", "b"])
-
-    bodies = docs.where("doc_id is not null").mapInArrow(pack, "id long, body binary")
-    one = pairs.join(bodies, F.col("a") == F.col("id")).select("a", "b", F.col("body").alias("left"))
-    two = one.join(bodies, F.col("b") == F.col("id")).select("a", "b", "left", F.col("body").alias("right"))
-    return two.mapInArrow(compare, "a long, b long")
-
-
-def may_link(shared: Column, least_a: Column, most_a: Column, least_b: Column, most_b: Column) -> Column:
-    """Whether sets of these sizes that share so many leads can be alike enough.
-
-    A shared shingle goes uncounted if it stands behind the leads of both sets or behind the first
-    shingles of one. The smaller set has one less than ``needed_of_larger`` behind its leads, the
+    A shared shingle goes uncounted if it stands behind the leads of the first set or behind the first shingles
+    of the other. The smaller set has one less than ``needed_of_larger`` behind its leads, the
     larger one has one less than ``needed`` behind its first shingles; at best all of them are shared.
     """
-    rest = F.greatest(F.ceil(F.least(most_a, most_b) * (2 * PERCENT) / (100 + PERCENT)),
-                      F.ceil(F.greatest(most_a, most_b) * PERCENT / 100)) - 1
-    return ((shared + rest) * (100 + PERCENT) >= (least_a + least_b) * PERCENT) \
-        & (most_a * 100 >= least_b * PERCENT) & (most_b * 100 >= least_a * PERCENT)
+    rest = F.greatest(F.ceil(F.least(n, most) * (2 * PERCENT) / (100 + PERCENT)),
+                      F.ceil(F.greatest(n, most) * PERCENT / 100)) - 1
+    return ((shared + rest) * (100 + PERCENT) >= (n + least) * PERCENT) & (most * 100 >= n * PERCENT) & (n * 100 >= least * PERCENT)
+
+
+def opened_groups(matrix: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(doc_id, group, part, with, asks, held): which parts of which groups each document is compared in.
+
+    Cell (part, with) of a group compares the documents that are ``held`` in one part with those that ask from the other.
+    """
+    # A document belongs to the smallest document with which one of its shingles occurs.
+    first = matrix.groupBy("token").agg(F.min("doc_id").alias("first"))
+    groups = matrix.join(first, "token").groupBy("doc_id").agg(F.min("first").alias("group")).join(sizes, "doc_id").checkpoint()
+    union = matrix.join(groups, "doc_id").select("token", "group").distinct()
+    extent = groups.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                                         F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
+    shared = matrix.where("lead").select("token", "doc_id").join(union, "token").groupBy("doc_id", "group").count()
+    asking = shared.join(sizes, "doc_id").join(extent, "group").where(may_link(*map(F.col, ("count", "n", "least", "most")))) \
+        .select("doc_id", "group", "parts")
+    held = groups.join(extent, "group").select("doc_id", "group", "parts")
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    cells = held.select("doc_id", "group", own.alias("part"), every.alias("with"), F.lit(False).alias("asks"), F.lit(True).alias("held")) \
+        .union(asking.select("doc_id", "group", every.alias("part"), own.alias("with"), F.lit(True), F.lit(False)))
+    return cells.groupBy("group", "part", "with", "doc_id").agg(F.max("asks").alias("asks"), F.max("held").alias("held"))
+
+
+def settle(table: pa.Table) -> pa.Table:
+    """Links within one cell: each document that has any, with the smallest one that they reach there."""
+    table = table.sort_by("doc_id")
+    ids, unpack = table.column("doc_id").to_numpy(), zstandard.ZstdDecompressor().decompress
+    asks, held = (np.flatnonzero(table.column(name).to_numpy()) for name in ("asks", "held"))
+    sets = [shingles(unpack(body.as_py())) for body in table.column("body")]
+    size, root = np.array(list(map(len, sets))), np.arange(len(ids))
+    if len(asks) and len(held):
+        token, owner = np.concatenate([sets[k] for k in held]), np.repeat(np.arange(len(held)), size[held])
+        order = np.argsort(token, kind="stable")
+        token, owner = token[order], owner[order]
+        for k in asks:
+            start = np.searchsorted(token, sets[k])
+            count = np.searchsorted(token, sets[k], "right") - start
+            at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            both = np.bincount(owner[at], minlength=len(held))
+            alike = held[(both > 0) & (100 * both >= PERCENT * (size[k] + size[held] - both))]
+            joined = np.unique(root[np.append(alike, k)])
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
+    moved = np.flatnonzero(root != np.arange(len(ids)))
+    return pa.table({"a": ids[root[moved]], "b": ids[moved]})
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -221,7 +238,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the document's own if it has none.
     Null texts and texts without words have no shingles and link with nothing, nor do rows without
-    ``doc_id``. An empty table gives an empty result.
+    ``doc_id``. Rows repeated in full get the same result. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -229,51 +246,29 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signatures(docs, 4 * partitions).checkpoint()
     heads = signed.where("packed is null").select("doc_id", "n_shingles", "digest")
-    matrix = shared_shingles(signed.where("packed is not null"), partitions).checkpoint()
-
-    # Equal sets, and links to the smallest document of each shingle.
+    # Equal sets link at once, and one document of each goes on.
     equal = heads.where("doc_id is not null and digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("a"), F.max("n_shingles").alias("n"))
-    same = heads.join(equal, "digest").select("a", F.col("doc_id").alias("b")).where("a <> b")
-    sizes = heads.where("n_shingles > 0").groupBy("doc_id").agg(F.min("n_shingles").alias("least"),
-                                                                F.max("n_shingles").alias("most"))
-    first = matrix.groupBy("token").agg(F.min("doc_id").alias("a"), F.min_by("lead", "doc_id").alias("lead_a"))
-    stars = matrix.join(first, "token").where("doc_id <> a and (lead or lead_a)") \
-        .groupBy("a", F.col("doc_id").alias("b")).count()
-    near = verified(docs, _possible(stars, sizes, "doc_id").select("a", "b"))
-    links = same.union(near).checkpoint()
-    groups = connected_components(links).checkpoint()
-
-    # Groups that share shingles and may still link; only those are opened.
-    member = equal.select(F.col("a").alias("doc_id"), F.col("n")).join(groups, F.col("doc_id") == F.col("node"), "left") \
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"))
-    union = matrix.join(groups, F.col("doc_id") == F.col("node"), "left") \
-        .groupBy("token", F.coalesce("component", "doc_id").alias("group")).agg(F.max("lead").alias("lead"))
-    leads = union.where("lead").select("token", F.col("group").alias("by"))
-    shared = leads.join(union, "token").where("by < group or (by > group and not lead)") \
-        .groupBy(F.least("by", "group").alias("a"), F.greatest("by", "group").alias("b")).count()
-    extent = member.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = _possible(shared, extent, "group")
-    left = member.select(F.col("group").alias("a"), F.col("doc_id").alias("left"), F.col("n").alias("n_left"))
-    right = member.select(F.col("group").alias("b"), F.col("doc_id").alias("right"), F.col("n").alias("n_right"))
-    pairs = opened.join(left, "a").join(right, "b").where(
-        may_link(*map(F.col, ("count", "n_left", "n_left", "n_right", "n_right"))))
-    more = verified(docs, pairs.select(F.col("left").alias("a"), F.col("right").alias("b")))
-    final = connected_components(links.union(more))
+    smallest = heads.where("doc_id is not null").join(equal, "digest").select("a", F.col("doc_id").alias("b")).checkpoint()
+    sizes = equal.groupBy(F.col("a").alias("doc_id")).agg(F.max("n").alias("n"))
+    matrix = shared_shingles(signed.where("packed is not null"), partitions).join(smallest, F.col("doc_id") == F.col("b")) \
+        .select("token", F.col("a").alias("doc_id"), "lead").distinct().checkpoint()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(compress, utf8(batch)), pa.binary())],
+                                             ["doc_id", "body"])
+
+    bodies = docs.where("doc_id is not null").mapInArrow(pack, "doc_id long, body binary")
+    near = opened_groups(matrix, sizes).join(bodies, "doc_id").groupBy("group", "part", "with") \
+        .applyInArrow(settle, "a long, b long")
+    final = connected_components(smallest.where("a <> b").union(near))
     return heads.join(final, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _possible(shared: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Pairs (a, b, count) with ``count`` shared leads that ``may_link`` allows."""
-    for side in ("a", "b"):
-        shared = shared.join(sizes.select(F.col(key).alias(side), F.col("least").alias(f"least_{side}"),
-                                          F.col("most").alias(f"most_{side}")), side)
-    bound = may_link(*map(F.col, ("count", "least_a", "most_a", "least_b", "most_b")))
-    return shared.where(bound).select("a", "b", "count")
-
-
 def text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
     return similar_texts(documents(spark, data_dir))

@@ -103,10 +103,37 @@ def assert_text_classes(docs):
     assert len(set(expected.values())) < len(sets)
 
 
-def test_text_classes_match_brute_force(docs):
+@pytest.mark.parametrize("part_shingles", [2_000_000, 700])
+def test_text_classes_match_brute_force(docs, monkeypatch, part_shingles):
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part_shingles)
     assert_text_classes(docs)
 
 
+def near_copies(count: int) -> list[tuple]:
+    """Copies of one text of 100 words, each with 1 to 3 words changed."""
+    rng = random.Random(count)
+    text, rows = [f"w{k}" for k in range(100)], []
+    for k in range(count):
+        copy = text.copy()
+        for at in rng.sample(range(100), rng.randrange(1, 4)):
+            copy[at] = f"c{k}x{at}"
+        rows.append((k, " ".join(copy)))
+    return rows
+
+
+def test_comparisons_grow_with_the_copies_of_a_text(spark):
+    opened = []
+    for count in (200, 800):
+        docs = spark.createDataFrame(near_copies(count), "doc_id long, text string").repartition(3)
+        if count == 200:
+            assert_text_classes(docs)
+        signed = jaccard_join.signatures(docs, 32)
+        matrix = jaccard_join.shared_shingles(signed.where("packed is not null"), 8)
+        sizes = signed.where("packed is null").select("doc_id", F.col("n_shingles").alias("n"))
+        opened.append(jaccard_join.opened_groups(matrix, sizes).count())
+    assert 200 <= opened[0] <= 400 and opened[1] <= 5 * opened[0]
+
+
 def test_copies_with_rare_text_added_match_brute_force(spark):
     rng = random.Random(5)
     texts = []
