@@ -107,7 +107,7 @@ class FactorisationMachine:
         return self
 
 
-def _inputs(docs: DataFrame, *more: str) -> DataFrame:
+def _inputs(docs: DataFrame, *more: F.Column) -> DataFrame:
     n_chars = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
     return docs.select(*more, F.col("text").cast("string"), n_chars.alias("n_chars"))
 
@@ -118,11 +118,14 @@ def train(docs: DataFrame, label_table: DataFrame, usable: F.Column, sample: int
         for batch in slices(batches):
             found = [features(*row) for row in zip(utf8(batch), batch.column("n_chars").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("target").cast(pa.int32()), pa.array([b.tobytes() for b, _ in found], pa.binary()),
-                 pa.array([s for _, s in found], pa.list_(pa.float64()))], ["target", "buckets", "stats"])
-
-    rows = _inputs(labelled_sample(docs, label_table, "quality", usable, sample), "target").mapInArrow(
-        extract, "target int, buckets binary, stats array<double>").toArrow()
+                [batch.column("doc_id"), batch.column("target"), pa.array([b.tobytes() for b, _ in found], pa.binary()),
+                 pa.array([s for _, s in found], pa.list_(pa.float64()))], ["doc_id", "target", "buckets", "stats"])
+
+    chosen = labelled_sample(docs, label_table, "quality", usable, sample)
+    rows = _inputs(chosen, F.col("doc_id").cast("long"), F.col("target").cast("int")).mapInArrow(
+        extract, "doc_id long, target int, buckets binary, stats array<double>").toArrow()
+    # Steps depend on the order of rows, which must not depend on how the table is divided.
+    rows = rows.sort_by([("doc_id", "ascending"), ("buckets", "ascending")])
     return FactorisationMachine().fit(
         [np.frombuffer(b, np.uint16) for b in rows["buckets"].to_pylist()], rows["stats"].to_pylist(),
         np.array(rows["target"].to_pylist(), dtype=np.float32), default=1.0)
@@ -131,7 +134,8 @@ def train(docs: DataFrame, label_table: DataFrame, usable: F.Column, sample: int
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """``docs`` with ``quality_score``: how likely label 1 is, from 0 to 1.
 
-    Null and empty texts are scored as texts without words. A column of that name is replaced.
+    Null and empty texts are scored as texts without words, repeated rows alike, and an empty table gives an
+    empty result. A column of that name is replaced.
     """
     kept = docs.drop("quality_score")
 

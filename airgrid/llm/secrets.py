@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_right
 from codecs import getincrementaldecoder
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import pyarrow as pa
@@ -31,7 +32,9 @@ HEX_KEY = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 LEAST_VALUE = 6
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+# An escaped escape sign may be escaped again and again; such a chain becomes one sign in one step.
+CHAIN = re.compile(r"%25(?:25)+|\\u005[Cc](?:u005[Cc])+")
+ESCAPES = re.compile(CHAIN.pattern + r"|(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = bytes.maketrans(b"-_", b"+/")
 RUN = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-.=%\\"
@@ -100,10 +103,11 @@ def kinds_within(pieces: Iterator[bytes], most: int) -> set[int]:
     return kinds | {kind for _, kind, _, _ in findings(text, most)}
 
 
-def decode_run(run: str, most: int) -> tuple[str | None, set[int]]:
+def decode_run(run: str, room: int, most: int) -> tuple[str | None, set[int]]:
     """The text behind a base64 run, inflated if it is compressed; None if that is no readable text.
 
-    Of a payload that inflates to more than ``most`` bytes only the kinds of its secrets are returned.
+    Of a payload that inflates to more than ``room`` bytes only the kinds of its secrets are returned; it is scanned in
+    parts of about ``most`` bytes.
     """
     body = run.rstrip("=").encode().translate(URL_SAFE)
     if len(body) % 4 == 1:
@@ -113,7 +117,7 @@ def decode_run(run: str, most: int) -> tuple[str | None, set[int]]:
         pieces, held = payload(data, most), bytearray()
         for piece in pieces:
             held += piece
-            if len(held) > most:
+            if len(held) > room:
                 return "\n", kinds_within(chain([bytes(held)], pieces), most)
         return held.decode("utf-8", "replace") or None, set()
     try:
@@ -124,6 +128,8 @@ def decode_run(run: str, most: int) -> tuple[str | None, set[int]]:
 
 
 def unescape(run: str) -> str | None:
+    if CHAIN.fullmatch(run):
+        return run[0]
     if run[0] == "%":
         return binascii.unhexlify(run.replace("%", "")).decode("utf-8", "replace")
     units = bytes.fromhex(run.replace("\\u", ""))
@@ -140,8 +146,10 @@ def next_layer(text: str, segments: list[Segment], most: int,
     if "%" in text or "\\u" in text:
         parts = [(m.start(), m.end(), unescape(m[0])) for m in ESCAPES.finditer(text)]
     if not parts:
+        room = most  # for all payloads of a text together
         for m in BASE64.finditer(text):
-            decoded, kinds = decode_run(m[0], most)
+            decoded, kinds = decode_run(m[0], room, most)
+            room -= len(decoded or "")
             parts.append((m.start(), m.end(), decoded))
             if kinds:
                 begin, stop = original(segments, m.start(), m.end())
@@ -179,14 +187,18 @@ def original(segments: list[Segment], start: int, end: int) -> tuple[int, int]:
     return begin, source_end if decoded else source + end - at
 
 
+def digest(text: str) -> bytes:
+    return sha256(text.encode("utf-8", "surrogatepass")).digest()
+
+
 def findings(text: str, most: int) -> list[tuple[int, int, int, bool]]:
     """(start, kind number, end, encoded) of all secrets of a text, in order."""
     found = {span: False for span in scan(text)}
     segments: list[Segment] = [(0, 0, len(text), False)]
-    seen = {text}
-    while (layer := next_layer(text, segments, most, found)) and layer[0] not in seen:
+    seen = {digest(text)}
+    while (layer := next_layer(text, segments, most, found)) and (mark := digest(layer[0])) not in seen:
         text, segments = layer
-        seen.add(text)
+        seen.add(mark)
         for start, kind, end in scan(text):
             begin, stop = original(segments, start, end)
             found.setdefault((begin, kind, stop), True)
@@ -196,8 +208,9 @@ def findings(text: str, most: int) -> list[tuple[int, int, int, bool]]:
 def find_secrets(docs: DataFrame, largest_payload: int = 16 << 20) -> DataFrame:
     """``docs`` with ``findings``: kind, start, end (code points, end exclusive) and whether it was encoded.
 
-    A null text has no findings. A column named ``findings`` is replaced. A compressed payload
-    that inflates to more than ``largest_payload`` bytes is scanned in parts of about that size, so
+    A null text has no findings, repeated rows have the same, and an empty table gives an empty result. A column named
+    ``findings`` is replaced. Once the compressed payloads of a document inflate to more than ``largest_payload`` bytes
+    together, the rest is scanned in parts of about that size, so
     memory does not grow with it, only with the longest unbroken run of encoded characters in it.
     """
     kept = docs.drop("findings")

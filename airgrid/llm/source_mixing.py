@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from airgrid.llm.text import documents, word_count
 from airgrid.session import shared_dir
 
+SHARD_PART_BITS = 8
 LANES = 4096  # parts of a source's line that are ordered separately
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -113,15 +114,16 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 def mix_sources(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a document is taken.
 
-    Rows lie in one partition group per shard, in random order. A document taken in part keeps
+    Rows lie in random order within their shard, a large shard in several partitions. A document taken in part keeps
     its first words, joined by single spaces. Settings are those of ``plan_mix``.
     """
     rows = plan_mix(docs, seed=seed, **settings).withColumn("_copy", F.explode("copies"))
     words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)")), 1,
                                  F.col("_copy.words").cast("int")), " ")
     rows = rows.withColumn("text", F.when(F.col("_copy.words") < F.col("size"), words).otherwise(F.col("text")))
-    shuffled = rows.repartition(F.col("_copy.shard")).sortWithinPartitions(
-        "_copy.shard", F.xxhash64(F.lit(seed), "doc_id", "_copy.turn"))
+    order = F.xxhash64(F.lit(seed), "doc_id", "_copy.turn")
+    # A shard may be larger than a task should be, so its order is divided too.
+    shuffled = rows.repartition("_copy.shard", F.shiftright(order, 64 - SHARD_PART_BITS)).sortWithinPartitions("_copy.shard", order)
     return shuffled.select(*[f"`{c}`" for c in docs.columns])
 
 

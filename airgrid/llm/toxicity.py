@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -72,30 +73,20 @@ class Voters:
                         if part in lowered and pattern.search(lowered)]
 
 
-def learned_starts(found: list[bytes], target: np.ndarray, most: int = 200, doubt: float = 14.0) -> list[bytes]:
+def learned_starts(found: DataFrame, share: float, most: int = 200, doubt: float = 14.0) -> list[bytes]:
     """Word beginnings whose documents are toxic far more often than chance explains.
 
-    ``found`` holds each document's beginnings, separated by spaces. ``doubt`` is the least
-    log-likelihood gain over the share of toxic documents. It has to outweigh the hundred
+    ``found`` has a row (start, target) for each beginning of a document. ``doubt`` is the least
+    log-likelihood gain over the ``share`` of toxic documents. It has to outweigh the hundred
     thousands of beginnings that are tried.
     """
-    share = float(target.mean()) if len(target) else 0.0
-    toxic, all_docs = Counter(), Counter()
-    for starts, label in zip(found, target, strict=True):
-        if label:
-            toxic.update(starts.split())
-    toxic = Counter({start: hits for start, hits in toxic.items() if hits > 2})
-    for starts in found:
-        all_docs.update(filter(toxic.__contains__, starts.split()))
-    gains = []
-    for start, hits in toxic.items():
-        n = all_docs[start]
-        if hits >= 0.8 * n and share < 0.9:
-            gain = hits * np.log(hits / n / share) + ((n - hits) * np.log((1 - hits / n) / (1 - share))
-                                                      if n > hits else 0)
-            if gain >= doubt:
-                gains.append((-gain, start))
-    return [start for _, start in sorted(gains)[:most]]
+    if not 0 < share < 0.9:
+        return []
+    rate = F.col("hits") / F.col("n")
+    others = F.when(F.col("n") > F.col("hits"), (F.col("n") - F.col("hits")) * F.log((1 - rate) / (1 - share))).otherwise(0.0)
+    counts = found.groupBy("start").agg(F.sum("target").alias("hits"), F.count("*").alias("n"))
+    gains = counts.where((F.col("hits") > 2) & (rate >= 0.8)).select("start", (F.col("hits") * F.log(rate / share) + others).alias("gain"))
+    return [bytes(row["start"]) for row in gains.where(F.col("gain") >= doubt).orderBy(F.desc("gain"), "start").limit(most).collect()]
 
 
 def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
@@ -159,28 +150,30 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, label_table: DataFrame, usable: Column, sample: int = 8_000) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents; their distinct words reach the driver."""
+    """Fit on at most ``sample`` labelled documents; their hashed words and votes reach the driver."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = utf8(batch)
-            found = [b" ".join(sorted(beginnings(distinct_words(t)))) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("target").cast(pa.int32()), pa.array(found, pa.binary())],
-                                             ["target", "starts"])
-
-    chosen = labelled_sample(docs, label_table, "toxic", usable, sample).select("target", F.col("text").cast("string"))
-    rows = chosen.mapInArrow(extract, "target int, starts binary").toArrow()
-    target = np.array(rows["target"].to_pylist(), dtype=float)
-    voters = Voters(learned_starts(rows["starts"].to_pylist(), target))
+        for batch in slices(batches, 50):
+            found = [list(beginnings(distinct_words(t))) for t in utf8(batch)]
+            target = np.repeat(batch.column("target").to_numpy(), list(map(len, found)))
+            yield pa.RecordBatch.from_arrays([pa.array(target), pa.array(chain.from_iterable(found), pa.binary())],
+                                             ["target", "start"])
+
+    chosen = labelled_sample(docs, label_table, "toxic", usable, sample).select(
+        F.col("doc_id").cast("long"), F.col("target").cast("int"), F.col("text").cast("string"))
+    share = chosen.agg(F.avg("target")).first()[0] or 0.0
+    voters = Voters(learned_starts(chosen.mapInArrow(extract, "target int, start binary"), share))
     model = ToxicityModel(voters)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [model.entries(t) for t in utf8(batch)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([w.astype(np.uint16).tobytes() for w, _ in found], pa.binary()),
-                 pa.array([v for _, v in found], pa.list_(pa.int32()))], ["words", "votes"])
+                [batch.column("doc_id"), pa.array([np.sort(w).astype(np.uint16).tobytes() for w, _ in found], pa.binary()),
+                 pa.array([sorted(v) for _, v in found], pa.list_(pa.int32()))], ["doc_id", "words", "votes"])
 
-    votes = chosen.mapInArrow(vote, "words binary, votes array<int>").toArrow()
+    votes = chosen.mapInArrow(vote, "doc_id long, words binary, votes array<int>").toArrow()
+    # Steps depend on the order of rows, which must not depend on how the table is divided.
+    votes = votes.sort_by([("doc_id", "ascending"), ("words", "ascending")])
     entries = [(np.frombuffer(w, np.uint16).astype(np.int64), v)
                for w, v in zip(votes["words"].to_pylist(), votes["votes"].to_pylist(), strict=True)]
     if not entries:
@@ -188,14 +181,14 @@ def train(docs: DataFrame, label_table: DataFrame, usable: Column, sample: int =
     fired = np.zeros((len(entries), voters.count))
     for row, (_, found) in enumerate(entries):
         fired[row, found] = 1
-    share = target.mean() if len(target) else 0.1
     return model.fit(entries, label_posteriors(fired, float(np.clip(share, 0.01, 0.5))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity_score``: how likely a document is toxic, from 0 to 1.
 
-    Null and empty texts have no votes and score near 0. A column of that name is replaced.
+    Null and empty texts have no votes and score near 0, repeated rows score alike, and an empty table gives an
+    empty result. A column of that name is replaced.
     """
     kept = docs.drop("toxicity_score")
 
