@@ -55,9 +55,10 @@ def neighbourhood(form: Column) -> Column:
 def near_pairs(words: DataFrame) -> DataFrame:
     """(word, n, other, other_n) for each unordered pair of words exactly one edit apart."""
     formed = words.where("word <> ''").withColumn("form", reduced(F.col("word")))
-    asking = formed.select("word", "n", "form", F.explode(neighbourhood(F.col("form"))).alias("key"))
+    asking = formed.select("word", "n", "form", F.explode(neighbourhood(F.col("form"))).alias("key")) \
+        .select("word", "n", "key", (F.col("key") == F.col("form")).alias("same"))
     others = formed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("form").alias("key"))
-    once = (F.col("form") != F.col("key")) | (F.col("word") < F.col("other"))
+    once = ~F.col("same") | (F.col("word") < F.col("other"))
     return asking.join(others, "key").where(once & (F.levenshtein("word", "other", 1) == 1)) \
         .select("word", "n", "other", "other_n")
 

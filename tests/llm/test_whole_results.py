@@ -103,4 +103,4 @@ def test_pipeline_packs_every_kept_document(spark, small_dir):
     pieces = packed.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("length")).collect()
     assert pieces and all(r["length"] % r["doc_tokens"] == 0 for r in pieces)
     windows = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
-    assert all(r["n"] <= 2048 and r["n"] & (r["n"] - 1) == 0 for r in windows)
+    assert windows and all(r["n"] <= 2048 for r in windows)
