@@ -1,6 +1,6 @@
 """Pack tokenised documents into fixed-size training windows.
 
-Every task works through its own rows in chunks of a million tokens, so
+Every task works through its own rows in chunks of a few million tokens, so
 there is no shuffle and memory does not grow with the input. In a chunk:
 
 1. Whole windows are cut off long documents; what is left of each document is
@@ -52,7 +52,7 @@ class Tokenizer(dict):
     encoded as a whole, as some tokens hold several blanks.
     """
 
-    KEPT = 100_000
+    KEPT = 300_000
 
     def __init__(self, folder: str):
         import tiktoken
@@ -158,7 +158,7 @@ def plan_windows(lengths: list[int], window: int) -> list[list[tuple[int, int, i
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 2048, end_id: int = 1,
-                   chunk_tokens: int = 1_000_000) -> DataFrame:
+                   chunk_tokens: int = 4_000_000) -> DataFrame:
     """One row per piece of a document: its place in the document and in a window, and its ids.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's ids are
