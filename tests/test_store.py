@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,16 +66,28 @@ def test_lower_poll_id_never_replaces_a_higher_one(spark, tmp_path):
     assert [aqi for _, aqi, _ in _content(s)] == [50.0]
 
 
-def test_interrupted_overwrite_is_applied_on_next_start(spark, tmp_path):
+def test_interrupted_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     s = _store(spark, tmp_path)
     s.ensure()
-    s.upsert(_rows(spark, [(0, 10), (1, 11)]))
-    staged = f"{s.root}/_staging/manual"
-    to_store_rows(_rows(spark, [(0, 10), (1, 77)])).write.mode("overwrite").parquet(staged)
-    s._log("manual", staged, "staged")
-    again = FeatureStore(spark, s.root, s.database)
-    again.ensure()
-    assert [aqi for _, aqi, _ in _content(again)] == [10.0, 77.0]
+    s.upsert(_rows(spark, [(0, 10), (1, 11), (24 * 40, 20)]))
+    batch = _rows(spark, [(1, 77), (24 * 40, 21)])
+
+    def lost(*_):
+        raise ConnectionError("made up for the test")
+
+    with monkeypatch.context() as broken:  # the months are written, but the table never points to them
+        broken.setattr(spark, "createDataFrame", lost)
+        with pytest.raises(ConnectionError):
+            s.upsert(batch)
+    again = FeatureStore(spark, s.root, f"{s.database}_again")
+    for store in (s, again):
+        store.ensure()
+        assert [aqi for _, aqi, _ in _content(store)] == [10.0, 11.0, 20.0]
+    again.upsert(batch)
+    s.ensure()  # another session follows the newest folders
+    assert [aqi for _, aqi, _ in _content(s)] == [aqi for _, aqi, _ in _content(again)] == [10.0, 77.0, 21.0]
+    s.upsert(batch.limit(0))
+    assert len(_content(s)) == 3
 
 
 def test_loader_falls_back_to_csv_only_when_the_view_is_missing(spark, tmp_path):
