@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import features, metrics, models
 from airgrid.operators.reconcile import usable_rows
+from airgrid.operators.trees import Trees, fitted_trees, load_trees, with_tree_predictions
 from airgrid.plans.observations import usable_observations
 from airgrid.plans.store import input_tag, stored_observations
-from airgrid.schema import FAMILIES, HORIZONS, KEY
+from airgrid.schema import FAMILIES, HORIZONS, KEY, MODEL_FEATURES
 from airgrid.session import run_dir, shared_dir
 from airgrid.sources import tables
 
@@ -247,6 +248,21 @@ def save_model(spark: SparkSession, model, path: str) -> None:
         model.write().overwrite().save(path)
 
 
+def load_model(spark: SparkSession, family: str, path: str, features: list[str] = MODEL_FEATURES) -> models.LinearModel | Trees:
+    """A model that ``save_model`` saved, linear or tree."""
+    if family == RIDGE:
+        row = spark.read.parquet(path).first()
+        return models.LinearModel(row["intercept"], tuple(row["coefficients"]), tuple(row["feature_names"]))
+    return load_trees(fitted_trees(spark, path, features), features)
+
+
+def with_prediction(rows: DataFrame, model: models.LinearModel | Trees, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """``rows`` with the loaded model's ``prediction``."""
+    if isinstance(model, models.LinearModel):
+        return rows.withColumn("prediction", model.prediction())
+    return with_tree_predictions(rows, [model], features, "prediction").withColumn("prediction", F.get("prediction", F.lit(0)))
+
+
 WINNERS_SCHEMA = "horizon INT, family STRING, path STRING, rmse DOUBLE, mae DOUBLE, r2 DOUBLE"
 RUNS_SCHEMA = "run_path STRING, finished_at TIMESTAMP"
 

@@ -11,8 +11,9 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from airgrid.operators import metrics, models
+from airgrid.operators.reconcile import usable_rows
 from airgrid.plans import training
-from airgrid.plans.observations import usable_observations
+from airgrid.plans.observations import observations, usable_observations
 from airgrid.schema import MODEL_FEATURES
 
 
@@ -114,6 +115,28 @@ def test_forest_is_repeatable_for_a_seed(spark):
     assert [r[0] for r in p1.select("prediction").collect()] == [r[0] for r in p2.select("prediction").collect()]
 
 
+def test_winners_of_every_family_reload_identically(spark, small_dir, tmp_path):
+    """Registered versions of a training run score the holdout as the run reported; input layout does not matter."""
+    obs = observations(spark, small_dir).persist()
+    small = {"forest_params": {"numTrees": 4, "maxDepth": 4}, "boosted_params": {"maxIter": 3, "maxDepth": 3}}
+    runs = [training.train_and_select(spark, obs.repartition(parts), str(tmp_path / str(parts)), **small) for parts in (1, 6)]
+    boards = [{(r["horizon"], r["model"]): r["rmse"] for r in board.collect()} for board, _ in runs]
+    assert len(boards[0]) == 9 and boards[0] == pytest.approx(boards[1], rel=1e-9)
+    split = training.split_frame(usable_rows(obs)).persist()
+    test = split.where("split = 'test'")
+    ridge = models.fit_ridge(split.where("split = 'train'"), ["target_day1"])["target_day1"]
+    training.save_model(spark, ridge, str(tmp_path / "ridge"))
+    saved = {training.RIDGE: (str(tmp_path / "ridge"), 1)}
+    for family, h, fitted, *_ in training.fit_trees(spark, split, [training.FOREST, training.BOOSTED], **{
+            training.FOREST: small["forest_params"], training.BOOSTED: small["boosted_params"]}):
+        saved[family] = str(tmp_path / family / str(h)), h
+        training.save_model(spark, fitted, saved[family][0])
+    saved |= {family: (path, h) for h, (family, path, _) in runs[0][1].items()}
+    for family, (path, h) in saved.items():
+        again = training.with_prediction(test, training.load_model(spark, family, path))
+        assert training._evaluate(again, f"target_day{h}").first()["rmse"] == pytest.approx(boards[0][h, family], rel=1e-9)
+
+
 def test_fit_ridge_job_matches_numpy_on_the_training_split(spark, small_dir):
     train = training.split_frame(usable_observations(spark, small_dir)).where(F.col("split") == "train")
     rows = train.select(*[F.col(c).cast("double") for c in MODEL_FEATURES], "target_day1").collect()
