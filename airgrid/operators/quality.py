@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.functions.jsonbody import is_json_object
 from airgrid.operators import features, reconcile
 from airgrid.schema import CALENDAR, KEY, MEASURES, REQUIRED_POLLUTANTS, SERIES, TIME
 
@@ -51,45 +50,36 @@ def merge_report(spark: SparkSession, union: DataFrame, merged: DataFrame) -> Da
     )
 
 
-COUNTS = ["history_rows", "bad_history", "polls", "quarantined_polls", "union_rows", "observations",
-          "incomplete", "training_rows"]
+COUNTS = ["history_rows", "polls", "merged_rows", "merged_live", "observations", "incomplete", "training_rows"]
 
 
-def _tagged(df: DataFrame, **flags) -> DataFrame:
-    """``df``'s series with one 0/1 column per count; unnamed counts are 0."""
-    cols = []
-    for name in COUNTS:
-        value = flags.get(name, 0)
-        col = F.lit(value) if isinstance(value, int) else value
-        cols.append(col.cast("bigint").alias(name))
-    return df.select(SERIES, *cols)
+def _tagged(df: DataFrame, **counts) -> DataFrame:
+    """``df``'s series with one column per count; unnamed counts are 0."""
+    return df.select(SERIES, *[counts.get(name, F.lit(0)).cast("bigint").alias(name) for name in COUNTS])
 
 
-def row_accounting(history: DataFrame, polls: DataFrame) -> DataFrame:
+def row_accounting(history: DataFrame, polls: DataFrame, merged: DataFrame) -> DataFrame:
     """Per series: lines and polls read, rejected, deduplicated, incomplete, trainable.
 
-    Each stage contributes 0/1 flags per row to one stacked frame, which a
-    single grouped sum turns into the counts; no joins between the stages.
+    ``merged`` are the written ``counted_observations``. Every line and poll that was not rejected is counted there, so
+    the inputs are read here for their keys only. Each stage adds its counts to one stacked frame, which a single
+    grouped sum adds up; no joins between the stages.
     """
-    parsed = reconcile.parse_history_timestamps(history)
-    distinct_polls = polls.select("poll_id", SERIES, "weather_body", "air_body").dropDuplicates(["poll_id"])
-    readable = is_json_object(F.col("weather_body")) & is_json_object(F.col("air_body"))
-    union = reconcile.union_history_live(history, polls)
-    obs = reconcile.observations_from_union(reconcile.dedup_by_source_order(union, "last"))
+    one = F.lit(1)
     incomplete = F.lit(False)
     for c in REQUIRED_POLLUTANTS:
         incomplete = incomplete | F.col(c).isNull()
-    trainable = features.training_frame(reconcile.drop_incomplete(obs))
     stacked = (
-        _tagged(parsed, history_rows=1, bad_history=(~F.col("valid")).cast("int"))
-        .unionByName(_tagged(distinct_polls, polls=1, quarantined_polls=(~readable).cast("int")))
-        .unionByName(_tagged(union, union_rows=1))
-        .unionByName(_tagged(obs, observations=1, incomplete=incomplete.cast("int")))
-        .unionByName(_tagged(trainable, training_rows=1))
+        _tagged(history.select(SERIES, "source_file", "line_no").distinct(), history_rows=one)
+        .unionByName(_tagged(polls.select(SERIES, "poll_id").distinct(), polls=one))
+        .unionByName(_tagged(merged, observations=one, incomplete=incomplete, merged_rows=F.col("merged_rows"),
+                             merged_live=F.col("merged_live")))
+        .unionByName(_tagged(features.training_frame(reconcile.usable_rows(merged)), training_rows=one))
     )
     sums = stacked.groupBy(SERIES).agg(*[F.sum(c).alias(c) for c in COUNTS])
     return sums.select(
-        SERIES, "history_rows", "bad_history", "polls", "quarantined_polls",
-        (F.col("union_rows") - F.col("observations")).alias("duplicates_removed"),
+        SERIES, "history_rows", (F.col("history_rows") - F.col("merged_rows") + F.col("merged_live")).alias("bad_history"),
+        "polls", (F.col("polls") - F.col("merged_live")).alias("quarantined_polls"),
+        (F.col("merged_rows") - F.col("observations")).alias("duplicates_removed"),
         "observations", "incomplete", "training_rows",
     )

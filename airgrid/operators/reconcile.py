@@ -112,9 +112,11 @@ def union_history_live(history: DataFrame, polls: DataFrame) -> DataFrame:
     return history_rows(history).unionByName(live_union_rows(live_rows(polls)))
 
 
-def dedup_by_source_order(rows: DataFrame, keep: str) -> DataFrame:
+def dedup_by_source_order(rows: DataFrame, keep: str, **counts: Column) -> DataFrame:
     """One whole row per (series_id, timestamp): the last or first in source order.
 
+    ``counts`` are aggregates over all rows of a key that its kept row carries on.
+
     Written as an aggregation (``max_by``/``min_by`` over the source-order
     struct) rather than a ranking window, so each map task combines the rows
     of a key before the shuffle and a hot key never lands whole in one task.
@@ -122,15 +124,15 @@ def dedup_by_source_order(rows: DataFrame, keep: str) -> DataFrame:
     pick = F.max_by if keep == "last" else F.min_by
     others = [c for c in UNION_COLUMNS if c not in KEY]
     kept = rows.groupBy(*KEY).agg(
-        pick(F.struct(*others), F.struct(*SOURCE_ORDER)).alias("_row")
+        pick(F.struct(*others), F.struct(*SOURCE_ORDER)).alias("_row"), *[c.alias(name) for name, c in counts.items()]
     )
-    return kept.select(*KEY, *[F.col("_row").getField(c).alias(c) for c in others])
+    return kept.select(*KEY, *[F.col("_row").getField(c).alias(c) for c in others], *counts)
 
 
-def observations_from_union(kept: DataFrame) -> DataFrame:
-    """Deduplicated rows as observations with their source label."""
+def observations_from_union(kept: DataFrame, *more: str) -> DataFrame:
+    """Deduplicated rows as observations with their source label, and ``more`` columns that they carry."""
     return kept.select(
-        *OBSERVATION_COLUMNS,
+        *OBSERVATION_COLUMNS, *more,
         F.when(F.col("source_rank") == LIVE_RANK, F.lit("live")).otherwise(F.lit("history")).alias("source"),
     )
 
@@ -140,6 +142,14 @@ def merge_observations(history: DataFrame, polls: DataFrame) -> DataFrame:
     return observations_from_union(dedup_by_source_order(union_history_live(history, polls), "last"))
 
 
+def counted_observations(history: DataFrame, polls: DataFrame) -> DataFrame:
+    """The merged observations, each with how many rows (``merged_rows``) and live rows (``merged_live``) it stands for."""
+    union = union_history_live(history, polls)
+    kept = dedup_by_source_order(union, "last", merged_rows=F.count(F.lit(1)),
+                                 merged_live=F.count_if(F.col("source_rank") == LIVE_RANK))
+    return observations_from_union(kept, "merged_rows", "merged_live")
+
+
 def drop_incomplete(observations: DataFrame) -> DataFrame:
     """Rows with all five required pollutants; aqi, pm25 and weather may be NULL."""
     return observations.na.drop(how="any", subset=REQUIRED_POLLUTANTS)

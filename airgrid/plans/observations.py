@@ -148,7 +148,9 @@ def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: rows read, quarantined, deduplicated, incomplete and trainable."""
     history, polls = _inputs(spark, data_dir)
-    return quality.row_accounting(history, polls)
+    path = f"{run_dir(spark, 'row_accounting')}/merged"
+    reconcile.counted_observations(history, polls).write.parquet(path)
+    return quality.row_accounting(history, polls, spark.read.parquet(path))
 
 
 def format_time(spark: SparkSession, data_dir: str) -> DataFrame:
