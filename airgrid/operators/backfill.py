@@ -15,6 +15,7 @@ from airgrid.functions.jsonbody import is_json_object
 from airgrid.functions.timefmt import calendar_columns, is_slot_text
 from airgrid.schema import AIR_FIELDS, AIR, WEATHER
 from airgrid.sources.payloads import (
+    FEED_FIELDS,
     distinct_payloads,
     explode_hourly,
     parse_hourly,
@@ -111,19 +112,44 @@ def chosen_air_rows(payloads: DataFrame, status: DataFrame) -> DataFrame:
     return _chosen_rows(payloads, status, "air")
 
 
+def chosen_bodies(payloads: DataFrame, status: DataFrame) -> DataFrame:
+    """Both representing responses of every 'ok' chunk in one row; other bodies are dropped before the shuffle."""
+    ok = status.where(F.col("status") == "ok").select(*CHUNK, "weather_payload_id", "air_payload_id")
+    chosen = payloads.select(*CHUNK, "payload_id", "body").join(ok, CHUNK).where(
+        "payload_id IN (weather_payload_id, air_payload_id)")
+    # Re-delivered rows are identical copies, so any of them will do.
+    return chosen.groupBy(*CHUNK).agg(*[
+        F.expr(f"any_value(body) FILTER (WHERE payload_id = {feed}_payload_id)").alias(feed) for feed in ("weather", "air")])
+
+
+def _entries(feed: str, columns: dict[str, str]) -> Column:
+    """One struct (time, weather, air) per time entry of a feed's parsed response, the other feed's part NULL."""
+    hourly, parts = F.col(feed), {}
+
+    def entry(time: Column, pos: Column) -> Column:
+        for name, kind in columns.items():
+            fields = [F.get(hourly.getField(src), pos).alias(dst) for src, dst in FEED_FIELDS[name]]
+            parts[name] = F.struct(pos.alias("pos"), *fields) if name == feed else F.lit(None).cast(kind)
+        return F.struct(time.alias("time"), *[part.alias(name) for name, part in parts.items()])
+
+    return F.coalesce(F.transform(hourly.getField("time"), entry), F.array())
+
+
 def weather_air_join(payloads: DataFrame, status: DataFrame) -> DataFrame:
     """Every weather entry of an 'ok' chunk with the air entry of equal time text.
 
     Among air entries sharing a time text the one listed last wins, so the
-    join never fans out; air-only hours vanish.
+    join never fans out; air-only hours vanish. Both responses of a chunk lie in
+    one row, so its hours are matched where they are parsed and never shuffled.
     """
-    weather = _chosen_rows(payloads, status, "weather").drop("payload_id")
-    air = _chosen_rows(payloads, status, "air").where(F.col("time").isNotNull())
-    last_air = air.groupBy(*CHUNK, "time").agg(
-        F.max_by(F.struct(*AIR), F.col("pos")).alias("air")
-    )
-    joined = weather.join(last_air, [*CHUNK, "time"], "left")
-    return joined.select(*CHUNK, "pos", "time", *WEATHER, *[F.col("air").getField(c).alias(c) for c in AIR])
+    parsed = chosen_bodies(payloads, status).select(
+        *CHUNK, *[parse_hourly(F.col(feed), feed).alias(feed) for feed in FEED_FIELDS])
+    kinds = {feed: f"struct<pos: int, {', '.join(f'{dst}: double' for _, dst in fields)}>" for feed, fields in FEED_FIELDS.items()}
+    entries = parsed.select(*CHUNK, F.inline(F.concat(*[_entries(feed, kinds) for feed in FEED_FIELDS])))
+    matched = entries.where("time IS NOT NULL").groupBy(*CHUNK, "time").agg(
+        F.collect_list("weather").alias("weather"), F.max_by("air", "air.pos").alias("air"))
+    return matched.select(*CHUNK, "time", "air", F.inline("weather")).select(
+        *CHUNK, "pos", "time", *WEATHER, *[F.col("air").getField(c).alias(c) for c in AIR])
 
 
 def backfill_rows(joined: DataFrame) -> DataFrame:
