@@ -24,6 +24,7 @@ from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import combinations_with_replacement
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -60,11 +61,12 @@ class Tokenizer(dict):
         super().__init__()
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = partial(tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                                 special_tokens=MARKERS).encode, allowed_special="all")
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=MARKERS)
+        self._plain, self._marked = encoding.encode_ordinary, partial(encoding.encode, allowed_special="all")
 
     def _bytes(self, text: str) -> bytes:
-        return np.array(self._encode(text), dtype="<u4").tobytes()
+        ids = self._marked(text) if "<|" in text else self._plain(text)
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, part: str) -> bytes:
         ids = self._bytes(" " + part)
@@ -188,7 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 2048, end_
         arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
         return first + len(windows), pa.RecordBatch.from_arrays(arrays, names)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_dir).encode
         number = TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
@@ -204,7 +206,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 2048, end_
         if ids:
             yield packed(ids, tokens, number)[1]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode_and_pack, PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
