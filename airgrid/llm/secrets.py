@@ -103,7 +103,7 @@ def kinds_within(pieces: Iterator[bytes], most: int) -> set[int]:
     return kinds | {kind for _, kind, _, _ in findings(text, most)}
 
 
-def decode_run(run: str, room: int, most: int) -> tuple[str | None, set[int]]:
+def decode_run(run: str, room: int, most: int = 1 << 20) -> tuple[str | None, set[int]]:
     """The text behind a base64 run, inflated if it is compressed; None if that is no readable text.
 
     Of a payload that inflates to more than ``room`` bytes only the kinds of its secrets are returned; it is scanned in
