@@ -160,7 +160,7 @@ def plan_windows(lengths: list[int], window: int) -> list[list[tuple[int, int, i
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 2048, end_id: int = 1,
-                   chunk_tokens: int = 4_000_000) -> DataFrame:
+                   chunk_tokens: int = 2_000_000) -> DataFrame:
     """One row per piece of a document: its place in the document and in a window, and its ids.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's ids are
