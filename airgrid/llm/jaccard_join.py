@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.components import connected_components
-from airgrid.llm.text import documents, slices, utf8
+from airgrid.llm.text import documents, release_tables, slices, utf8
 from airgrid.session import shared_dir
 
 SHINGLE = 5
@@ -67,6 +67,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     width = COUNTERS // SEGMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         totals = np.zeros(COUNTERS, np.uint32)
         for batch in slices(batches):
             found = [shingles(text) for text in utf8(batch)]

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.text import documents
+from airgrid.llm.text import KEPT_TABLES, documents
 
 CLASSES = 64
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -53,7 +53,7 @@ class Tokenizer(dict):
     encoded as a whole, as some tokens hold several blanks.
     """
 
-    KEPT = 300_000
+    KEPT = 200_000
 
     def __init__(self, folder: str):
         import tiktoken
@@ -81,9 +81,11 @@ class Tokenizer(dict):
         return self._bytes(first) + b"".join(map(self.__getitem__, rest))
 
 
-@cache
 def tokenizer(folder: str) -> Tokenizer:
-    return Tokenizer(folder)
+    """The worker's tokenizer, read once."""
+    if folder not in KEPT_TABLES:
+        KEPT_TABLES[folder] = Tokenizer(folder)
+    return KEPT_TABLES[folder]
 
 
 @cache

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 
 from airgrid.sources.tables import read_table
 
+# Tables that a Python worker keeps for its next task.
+KEPT_TABLES: dict[str, object] = {}
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def release_tables() -> None:
+    """Free the kept tables of this worker, for a stage that needs its memory for other things."""
+    KEPT_TABLES.clear()
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
