@@ -119,6 +119,14 @@ def fit_ridge(train: DataFrame, labels: list[str], features: list[str] = MODEL_F
     return models
 
 
+def stored_prediction(weights: str = "coefficients", features: list[str] = MODEL_FEATURES) -> Column:
+    """The prediction of a linear model whose ``intercept`` and ``weights`` lie in each row."""
+    prediction = F.col("intercept")
+    for k, name in enumerate(features):
+        prediction = prediction + F.get(weights, F.lit(k)) * F.col(name).cast("double")
+    return prediction
+
+
 def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES, out: str = "features_vec") -> DataFrame:
     cast = df.withColumns({c: F.col(c).cast("double") for c in features})
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(cast)

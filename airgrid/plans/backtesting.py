@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.operators import features, metrics
+from airgrid.operators.models import stored_prediction
 from airgrid.operators.moments import cross_products, solve_ridge
 from airgrid.plans.observations import usable_observations
 from airgrid.schema import HORIZONS, MODEL_FEATURES
@@ -51,11 +52,8 @@ def backtest(frame: DataFrame) -> DataFrame:
     fitted = monthly_models(frame, [row["period"] for row in frame.select("period").distinct().collect()])
     targets = F.inline(F.array(*[
         F.struct(F.lit(h).alias("horizon"), F.col(f"target_day{h}").alias("actual")) for h in HORIZONS]))
-    prediction = F.col("intercept")
-    for k, name in enumerate(MODEL_FEATURES):
-        prediction = prediction + F.get("weights", F.lit(k)) * F.col(name).cast("double")
     scored = frame.select("period", *MODEL_FEATURES, targets).join(F.broadcast(fitted), ["period", "horizon"]).select(
-        "period", "horizon", "n_train", "actual", prediction.alias("prediction"))
+        "period", "horizon", "n_train", "actual", stored_prediction("weights").alias("prediction"))
     return metrics.regression_metrics(scored, ["period", "horizon", "n_train"])
 
 

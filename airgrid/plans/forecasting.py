@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgrid.operators import features
 from airgrid.operators import forecast as ops
+from airgrid.operators import verification
 from airgrid.operators.models import load_horizon_models
 from airgrid.operators.reconcile import usable_rows
+from airgrid.plans.observations import written_observations
 from airgrid.plans.store import stored_observations
-from airgrid.schema import HORIZONS
+from airgrid.schema import HORIZONS, SERVING_COLUMNS
 from airgrid.sources import tables
 
 
@@ -43,3 +45,12 @@ def forecast_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts whose rounded AQI is above the alert threshold of 150."""
     return ops.hazard_alerts(ops.forecast_long(_wide(spark, data_dir)))
+
+
+def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast each site would have been given, checked against what was measured when it came due."""
+    obs = written_observations(spark, data_dir)
+    models = load_horizon_models(tables.saved_models(spark, data_dir), HORIZONS)
+    complete = features.with_features(usable_rows(obs), targets=False).select(*SERVING_COLUMNS).na.drop(how="any")
+    checked = verification.with_outcomes(verification.forecasts_made(complete, models), obs)
+    return verification.forecast_errors(checked, models)

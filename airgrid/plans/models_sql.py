@@ -112,6 +112,26 @@ FORECAST_3DAY_SQL = f"WITH {FORECAST_CTE}\nSELECT * FROM forecast"
 HAZARD_ALERTS_SQL = (f"WITH {FORECAST_CTE}\nSELECT series_id, horizon, based_on_timestamp, predicted_aqi, category "
                      f"FROM forecast WHERE is_hazardous")
 
+FORECAST_VERIFICATION_SQL = f"""
+WITH {FEATURES_CTE},{LATEST_BY_HORIZON},
+h AS (SELECT CAST(unnest([1, 2, 3]) AS INTEGER) AS horizon),
+made AS (
+    SELECT c.series_id, h.horizon, c.timestamp + to_days(h.horizon) AS due, m.intercept IS NOT NULL
+           AND m.coefficients IS NOT NULL AND m.feature_names IS NOT NULL AS scored,
+           CAST(printf('%.1f', {linear_prediction_sql('m', 'c')}) AS DOUBLE) AS predicted
+    FROM complete c CROSS JOIN h LEFT JOIN latest_models m ON m.horizon = h.horizon
+), readings AS (SELECT series_id, timestamp, aqi FROM observations WHERE aqi IS NOT NULL),
+checked AS (
+    SELECT f.*, CASE WHEN r.timestamp > f.due - INTERVAL 1 HOUR THEN r.aqi END AS outcome
+    FROM made f ASOF LEFT JOIN readings r ON r.series_id = f.series_id AND r.timestamp <= f.due
+)
+SELECT series_id, horizon, count(*) AS forecasts, count(outcome) AS verified,
+       sqrt(avg((predicted - outcome) * (predicted - outcome))) AS rmse, avg(abs(predicted - outcome)) AS mae,
+       CASE WHEN scored THEN count(*) FILTER (outcome > 150 AND predicted <= 150) END AS missed_alerts,
+       CASE WHEN scored THEN count(*) FILTER (predicted > 150 AND outcome <= 150) END AS false_alarms
+FROM checked GROUP BY series_id, horizon, scored
+"""
+
 STORE_LIST = OBS_LIST + ", source"
 PUBLISH_FEATURE_TABLE_SQL = f"WITH {OBSERVATIONS_CTE}\nSELECT {STORE_LIST} FROM observations"
 FEATURE_UPSERT_SQL = PUBLISH_FEATURE_TABLE_SQL

@@ -119,6 +119,7 @@ recent AS (
         SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY timestamp DESC) AS rn FROM usable
     ) WHERE rn <= 82
 ),
+complete AS (SELECT {SERVING_LIST} FROM feat WHERE {_not_null(SERVING_LIST)}),
 serving_feat AS (SELECT *, {FEATURE_EXPRS} FROM recent),
 serving AS (SELECT {SERVING_LIST} FROM serving_feat WHERE {_not_null(SERVING_LIST)}),
 latest AS (
