@@ -132,12 +132,12 @@ def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES, out: str = "fe
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(cast)
 
 
-# Sizes of the two tree ensembles.
-FOREST_PARAMS = {"numTrees": 200, "maxDepth": 12, "seed": 42}
+# Sizes of the two tree ensembles. Both can be overridden per fit; more bins find finer thresholds and need
+# memory for split statistics in proportion.
+FOREST_PARAMS = {"numTrees": 200, "maxDepth": 12, "maxBins": 32, "seed": 42}
 # Spark fits each boosting round to the gradient of the squared error, twice
 # the residual, so half the step gives a 0.05 learning rate on the residual.
-BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.025, "seed": 42}
-MAX_BINS = 32
+BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 6, "maxBins": 32, "stepSize": 0.025, "seed": 42}
 
 
 def split_stats_budget_mb(spark) -> int:
@@ -166,7 +166,7 @@ def forest_estimator(label: str, features_col: str = "features_vec", memory_mb:
     return RandomForestRegressor(
         featuresCol=features_col, labelCol=label, predictionCol="prediction",
         numTrees=params["numTrees"], maxDepth=params["maxDepth"], seed=params["seed"],
-        featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, maxBins=MAX_BINS,
+        featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, maxBins=params["maxBins"],
         maxMemoryInMB=memory_mb, cacheNodeIds=True, checkpointInterval=10,
     )
 
@@ -177,6 +177,6 @@ def boosted_estimator(label: str, features_col: str = "features_vec", memory_mb:
     return GBTRegressor(
         featuresCol=features_col, labelCol=label, predictionCol="prediction", lossType="squared",
         maxIter=params["maxIter"], maxDepth=params["maxDepth"], stepSize=params["stepSize"],
-        seed=params["seed"], maxBins=MAX_BINS, subsamplingRate=1.0, featureSubsetStrategy="all",
+        seed=params["seed"], maxBins=params["maxBins"], subsamplingRate=1.0, featureSubsetStrategy="all",
         maxMemoryInMB=memory_mb, cacheNodeIds=True, checkpointInterval=10,
     )
