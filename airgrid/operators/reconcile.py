@@ -78,22 +78,18 @@ def live_rows(polls: DataFrame) -> DataFrame:
 
 
 def poll_quarantine(polls: DataFrame) -> DataFrame:
-    """Polls that cannot be ingested, with the first reason that applies."""
-    distinct = polls.select("poll_id", "series_id", "polled_at", "landed_at", "weather_body", "air_body") \
-        .dropDuplicates(["poll_id"])
-    scan = distinct.select(
-        "*",
-        is_json_object(F.col("weather_body")).alias("w_ok"),
-        is_json_object(F.col("air_body")).alias("a_ok"),
-    )
+    """Polls that cannot be ingested, with the first reason that applies.
+
+    The reason is found before copies of a poll are dropped, so no body is shuffled.
+    """
     reason = (
         F.when(F.col("weather_body").isNull(), F.lit("weather_missing"))
         .when(F.col("air_body").isNull(), F.lit("air_missing"))
-        .when(~F.col("w_ok"), F.lit("weather_not_json"))
-        .when(~F.col("a_ok"), F.lit("air_not_json"))
+        .when(~is_json_object(F.col("weather_body")), F.lit("weather_not_json"))
+        .when(~is_json_object(F.col("air_body")), F.lit("air_not_json"))
     )
-    return scan.select("poll_id", "series_id", "polled_at", "landed_at", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    return polls.select("poll_id", "series_id", "polled_at", "landed_at", reason.alias("reason")) \
+        .dropDuplicates(["poll_id"]).where(F.col("reason").isNotNull())
 
 
 def live_union_rows(live: DataFrame) -> DataFrame:
