@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airgrid.functions.jsonbody import is_json_object
+from airgrid.functions.jsonbody import is_json_object, strict_json
 from airgrid.schema import AIR_FIELDS, WEATHER_FIELDS
 
 FEED_FIELDS = {"weather": WEATHER_FIELDS, "air": AIR_FIELDS}
@@ -25,9 +25,8 @@ def hourly_schema(fields: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField("hourly", T.StructType(arrays))])
 
 
-def current_schema(fields: list[tuple[str, str]]) -> T.StructType:
-    scalars = [T.StructField(src, T.DoubleType()) for src, _ in fields]
-    return T.StructType([T.StructField("current", T.StructType(scalars))])
+def current_fields(fields: list[tuple[str, str]]) -> str:
+    return f"current STRUCT<{', '.join(f'{src}: DOUBLE' for src, _ in fields)}>"
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -63,23 +62,23 @@ def hourly_scan(payloads: DataFrame, feed: str) -> DataFrame:
     return explode_hourly(parsed, feed, ["payload_id", "series_id", "chunk_start"])
 
 
-def current_measures(body: Column, feed: str) -> list[Column]:
-    """The feed's measures read from ``current``; NULL when the body is not an object or the value not finite."""
-    parsed = F.from_json(body, current_schema(FEED_FIELDS[feed])).getField("current")
-    ok = is_json_object(body)
-    return [F.when(ok & (F.abs(parsed.getField(src)) < float("inf")), parsed.getField(src)).alias(dst)
+def current_measures(feed: str) -> list[Column]:
+    """The feed's measures; NULL when its body is not an object or the value not finite."""
+    ok, current = F.col(f"{feed}_ok"), F.col(feed).getField("current")
+    return [F.when(ok & (F.abs(current.getField(src)) < float("inf")), current.getField(src)).alias(dst)
             for src, dst in FEED_FIELDS[feed]]
 
 
 def current_scan(polls: DataFrame) -> DataFrame:
-    """One row per poll_id with readability flags and the eleven measures."""
-    distinct = polls.select("poll_id", "series_id", "polled_at", "weather_body", "air_body").dropDuplicates(["poll_id"])
-    return distinct.select(
-        "poll_id",
-        "series_id",
-        "polled_at",
-        is_json_object(F.col("weather_body")).alias("weather_ok"),
-        is_json_object(F.col("air_body")).alias("air_ok"),
-        *current_measures(F.col("weather_body"), "weather"),
-        *current_measures(F.col("air_body"), "air"),
-    )
+    """One row per poll_id with readability flags and the eleven measures.
+
+    Bodies are parsed before copies of a poll are dropped, so the measures are shuffled and sorted in place of the
+    bodies, which are several times as large.
+    """
+    poll = ["poll_id", "series_id", "polled_at"]
+    parsed = polls.select(*poll, *[c for feed, fields in FEED_FIELDS.items() for c in (
+        f"{feed}_body", strict_json(F.col(f"{feed}_body"), current_fields(fields)).alias(feed))])
+    checked = parsed.select(*poll, *[c for feed in FEED_FIELDS for c in (
+        feed, is_json_object(F.col(f"{feed}_body"), F.col(feed)).alias(f"{feed}_ok"))])
+    return checked.select(*poll, "weather_ok", "air_ok", *current_measures("weather"), *current_measures("air")) \
+        .dropDuplicates(["poll_id"])

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from airgrid.operators import backfill, reconcile
 from airgrid.sources import tables
 from airgrid.sources.payloads import current_scan, hourly_scan
+from airgrid.streaming.live import POLL_SCHEMA
 
 PAYLOAD_DDL = ("payload_id bigint, series_id string, chunk_start date, chunk_end date, feed string, "
                "fetched_at timestamp, body string")
@@ -183,3 +186,12 @@ def test_merge_ignores_input_order_and_partitioning(spark, odd_dir):
                                             polls.orderBy(F.rand(5)).repartition(3)).collect()
     assert sorted(plain) == sorted(shuffled)
     assert len({(r["series_id"], r["timestamp"]) for r in plain}) == len(plain)
+
+
+@pytest.mark.parametrize("of", [current_scan, reconcile.live_rows, reconcile.poll_quarantine])
+def test_poll_bodies_are_parsed_before_copies_are_dropped(spark, capsys, of):
+    """Only what is kept of a poll is shuffled and sorted, never its bodies."""
+    polls = spark.createDataFrame([(1, "S", None, None, _current({}), _current({}))], POLL_SCHEMA)
+    of(polls).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("_body" in columns for columns in shuffled)
