@@ -7,9 +7,9 @@ so they plan as one exchange, one sort and one window node.
 
 A single site can hold a large share of all rows, so windows are not
 partitioned by series alone. Each row first gets its position in its series
-without a per-series sort: rows are counted per (series, hour), the counts
-are turned into offsets by a running sum over the (small) table of hours,
-and positions inside an hour come from a window over that hour only. Rows
+without a per-series sort: rows are counted per (series, day), the counts
+are turned into offsets by a running sum over the (small) table of days,
+and positions inside a day come from a window over that day only. Rows
 are then cut into blocks of ``BLOCK_ROWS`` positions; each block also
 receives copies of the rows its windows reach into (71 before, 72 after),
 the window runs per (series, block), and only each block's own rows are kept.
@@ -42,13 +42,25 @@ def lag_columns(w) -> dict[str, Column]:
     return {name: F.lag(src, k).over(w) for name, (src, k) in LAGS.items()}
 
 
-def rolling_columns(w) -> dict[str, Column]:
-    """Trailing means that exist only when all ``k`` rows exist and have an aqi."""
-    out = {}
-    for name, k in ROLLING.items():
-        frame = w.rowsBetween(1 - k, Window.currentRow)
-        out[name] = F.when(F.count("aqi").over(frame) == k, F.avg("aqi").over(frame))
-    return out
+def with_rolling_means(df: DataFrame, w) -> DataFrame:
+    """``df`` with trailing means that exist only when all ``k`` rows exist and have an aqi.
+
+    A long window's sum is put together from those of a shorter one at earlier rows, so a row costs a few additions
+    instead of one for every row of every window.
+    """
+    sums: dict[int, str] = {}
+    for k in sorted(ROLLING.values()):
+        part = max((shorter for shorter in sums if k % shorter == 0), default=None)
+        if part is None:
+            frame = w.rowsBetween(1 - k, Window.currentRow)
+            total = F.when(F.count("aqi").over(frame) == k, F.sum("aqi").over(frame))
+        else:
+            total = F.col(sums[part])
+            for back in range(part, k, part):
+                total = total + F.lag(sums[part], back).over(w)
+        sums[k] = f"_sum_{k}"
+        df = df.withColumn(sums[k], total)
+    return df.withColumns({name: F.col(sums[k]) / k for name, k in ROLLING.items()}).drop(*sums.values())
 
 
 def change_columns(w) -> dict[str, Column]:
@@ -65,25 +77,22 @@ def known_columns(w) -> dict[str, Column]:
 
 
 BLOCK_ROWS = 100_000
-# Rows are first numbered within each wall-clock hour; the text sorts in time
-# order and does not depend on the session time zone.
-POSITION_BUCKET = "yyyy-MM-dd HH"
 
 
 def positions(df: DataFrame, name: str = "row_idx", total: str | None = None) -> DataFrame:
     """``df`` with the 0-based position of each row in its series by time.
 
     Computed without sorting a whole series in one task: a window over each
-    (series, hour) gives a row's index inside its hour and the hour's size;
-    the sizes, one row per hour, become offsets through a running sum over
-    hours, and are joined back. Both uses start from the same shuffle, which
+    (series, day) gives a row's index inside its day and the day's size;
+    the sizes, one row per day, become offsets through a running sum over
+    days, and are joined back. Both uses start from the same shuffle, which
     Spark reuses, so the input is read once. With ``total`` the series' row
     count is added under that name.
     """
-    hour = Window.partitionBy(SERIES, "_bucket")
-    windowed = (df.withColumn("_bucket", F.date_format(F.col(TIME), POSITION_BUCKET))
-                .withColumn("_in", F.row_number().over(hour.orderBy(TIME)) - 1)
-                .withColumn("_n", F.count(F.lit(1)).over(hour)))
+    day = Window.partitionBy(SERIES, "_bucket")
+    windowed = (df.withColumn("_bucket", F.to_date(TIME))
+                .withColumn("_in", F.row_number().over(day.orderBy(TIME)) - 1)
+                .withColumn("_n", F.count(F.lit(1)).over(day)))
     sizes = windowed.where(F.col("_in") == 0).select(SERIES, "_bucket", "_n")
     before = Window.partitionBy(SERIES).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -122,19 +131,19 @@ def with_features(usable: DataFrame, targets: bool, block_rows: int = BLOCK_ROWS
     numbered = positions(usable, "_pos")
     blocks = _with_halo(numbered, block_rows, REACH_AFTER if targets else 0)
     w = Window.partitionBy(SERIES, "_block").orderBy("_pos")
-    cols = {**lag_columns(w), **rolling_columns(w), **change_columns(w)}
+    cols = {**lag_columns(w), **change_columns(w)}
     if targets:
         cols.update(lead_columns(w) | known_columns(w))
-    return blocks.withColumns(cols).where(F.col("_home")).drop("_pos", "_block", "_home")
+    return with_rolling_means(blocks.withColumns(cols), w).where(F.col("_home")).drop("_pos", "_block", "_home")
 
 
 def with_features_per_series(usable: DataFrame, targets: bool) -> DataFrame:
     """The same features with one plain window per series (small inputs)."""
     w = series_window()
-    cols = {**lag_columns(w), **rolling_columns(w), **change_columns(w)}
+    cols = {**lag_columns(w), **change_columns(w)}
     if targets:
         cols.update(lead_columns(w))
-    return usable.withColumns(cols)
+    return with_rolling_means(usable.withColumns(cols), w)
 
 
 def training_frame(usable: DataFrame, known: bool = False) -> DataFrame:

@@ -31,8 +31,13 @@ RIDGE, FOREST, BOOSTED = FAMILIES
 
 
 def split_frame(usable: DataFrame) -> DataFrame:
-    """Training rows with row_idx and 'train'/'test' labels."""
-    return features.chronological_split(features.training_frame(usable))
+    """Training rows with row_idx and 'train'/'test' labels.
+
+    The split counts a series' rows before it labels them, so the features are written once, not computed twice.
+    """
+    path = f"{run_dir(usable.sparkSession, 'training_frame')}/frame"
+    features.training_frame(usable).write.parquet(path)
+    return features.chronological_split(usable.sparkSession.read.parquet(path))
 
 
 def _scored_long(frame: DataFrame, loaded: dict[int, models.HorizonModel]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import features
 from airgrid.operators.reconcile import usable_rows
+from airgrid.plans.training import split_frame
 from airgrid.schema import OBSERVATION_SCHEMA, TRAINING_COLUMNS
 from helpers import obs_row, ramp
 
@@ -132,3 +133,23 @@ def test_positions_match_a_per_series_row_number(spark):
     for series, n in (("S", 300), ("T", 50)):
         ordered = sorted(t for s, t in got if s == series)
         assert [got[(series, t)] for t in ordered] == list(range(n))
+
+
+def test_splitting_training_rows_does_not_compute_features_again(spark, capsys):
+    split = split_frame(_usable(ramp(spark, 200)))
+    split.explain()
+    assert "lag(" not in capsys.readouterr().out
+    assert split.count() == 57
+
+
+def test_rolling_means_skip_windows_with_a_gap_or_a_value_that_is_no_number(spark):
+    df = ramp(spark, 200).withColumn("aqi", F.when(F.col("aqi") == 50, float("nan")).when(F.col("aqi") != 90, F.col("aqi")))
+    rows = features.with_features(_usable(df), targets=False).orderBy("timestamp").collect()
+    aqi = [r["aqi"] for r in rows]
+    for name, k in features.ROLLING.items():
+        for i, row in enumerate(rows):
+            window = aqi[max(0, i - k + 1):i + 1]
+            if len(window) < k or None in window:
+                assert row[name] is None
+            else:
+                assert row[name] == pytest.approx(sum(window) / k, nan_ok=True)
