@@ -56,6 +56,8 @@ def review(saved: DataFrame, model_trees: DataFrame, test: DataFrame) -> DataFra
     errors = predictions(test, models).groupBy("horizon", "model_id").agg(
         *metrics.metric_columns(), F.count_if(actual & ~forecast).alias("missed_alerts"),
         F.count_if(~actual & forecast).alias("false_alarms"))
+    # One row per model, used twice below: kept, so that the trees score the rows once.
+    errors = saved.sparkSession.createDataFrame(errors.collect(), errors.schema)
     unchanged = errors.where("model_id IS NULL").select("horizon", "n", F.col("rmse").alias("persistence_rmse"))
     joined = saved.select("model_id", "horizon", "version", "family", F.col("rmse").alias("recorded_rmse")) \
         .join(unchanged, "horizon", "left").join(errors.drop("horizon", "n"), "model_id", "left")

@@ -108,3 +108,10 @@ def test_models_that_cannot_predict_and_an_empty_holdout(spark, small_dir):
     empty = reviewing.review(saved, trees, holdout.limit(0)).collect()
     assert len(empty) == saved.count() and all((r["n"], r["rmse"], r["persistence_rmse"], r["is_best"]) == (0, None, None, False)
                                                for r in empty)
+
+
+def test_holdout_is_scored_once(spark, small_dir, capsys):
+    """The result holds the models' errors, so reading it scores nothing again."""
+    holdout = training.split_frame(usable_observations(spark, small_dir)).where("split = 'test'")
+    reviewing.review(tables.saved_models(spark, small_dir), tables.model_trees(spark, small_dir), holdout).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
