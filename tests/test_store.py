@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airgrid.plans import store as store_jobs
+from airgrid.plans.live_log import daily_batches
 from airgrid.schema import LIVE_LOG_SCHEMA, OBSERVATION_SCHEMA
 from airgrid.sources.csvfiles import append_csv, read_csv, read_csv_or_empty, write_csv_replace
 from airgrid.sources.store import FeatureStore, to_store_rows
@@ -134,3 +135,12 @@ def test_csv_keeps_blanks_quotes_and_line_breaks(spark, tmp_path):
     append_csv(rows, str(tmp_path / "log"))
     back = {r["n"]: r["series_id"] for r in read_csv(spark, str(tmp_path / "log"), rows.schema).collect()}
     assert back == dict(enumerate(texts))
+
+
+def test_daily_batches_read_their_own_day_alone(spark, tmp_path):
+    at = dt.datetime(2024, 8, 2, 13, 7, 21, 1)
+    rows = spark.createDataFrame([(k,) + obs_row("S", k, 5, start=at) for k in range(60)], LIVE_LOG_SCHEMA)
+    batches = daily_batches(rows.withColumn("arrival_day", F.to_date("timestamp")), str(tmp_path / "days"))
+    days = [{r["timestamp"].date() for r in batch.collect()} for batch in batches]
+    assert days == [{dt.date(2024, 8, day)} for day in (2, 3, 4, 5)][:len(days)] and sum(b.count() for b in batches) == 60
+    assert [len(batch.inputFiles()) for batch in batches] == [1] * len(batches)
