@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from airgrid.functions.jsonbody import is_json_object, strict_json
 from airgrid.schema import AIR_FIELDS, WEATHER_FIELDS
 
+# Tasks that drop copies, for each core.
+TASKS_A_CORE = 4
 FEED_FIELDS = {"weather": WEATHER_FIELDS, "air": AIR_FIELDS}
 
 
@@ -29,6 +31,18 @@ def current_fields(fields: list[tuple[str, str]]) -> str:
     return f"current STRUCT<{', '.join(f'{src}: DOUBLE' for src, _ in fields)}>"
 
 
+def without_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per ``key``, whose other rows are copies.
+
+    Copies are few, so rows are dealt by key before any are dropped: a task that scans a file then sorts nothing. The number
+    of tasks is given because Spark would otherwise merge them by compressed size, which for measures is a small part of
+    the memory that their sort needs.
+    """
+    if rows.isStreaming:
+        return rows.dropDuplicates(list(key))
+    return rows.repartition(TASKS_A_CORE * rows.sparkSession.sparkContext.defaultParallelism, *key).dropDuplicates(list(key))
+
+
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload_id; re-delivered rows are identical copies."""
     return payloads.dropDuplicates(["payload_id"])
@@ -80,5 +94,4 @@ def current_scan(polls: DataFrame) -> DataFrame:
         f"{feed}_body", strict_json(F.col(f"{feed}_body"), current_fields(fields)).alias(feed))])
     checked = parsed.select(*poll, *[c for feed in FEED_FIELDS for c in (
         feed, is_json_object(F.col(f"{feed}_body"), F.col(feed)).alias(f"{feed}_ok"))])
-    return checked.select(*poll, "weather_ok", "air_ok", *current_measures("weather"), *current_measures("air")) \
-        .dropDuplicates(["poll_id"])
+    return without_copies(checked.select(*poll, "weather_ok", "air_ok", *current_measures("weather"), *current_measures("air")), "poll_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import backfill, reconcile
 from airgrid.sources import tables
-from airgrid.sources.payloads import current_scan, hourly_scan
+from airgrid.sources.payloads import current_scan, hourly_scan, without_copies
 from airgrid.streaming.live import POLL_SCHEMA
 
 PAYLOAD_DDL = ("payload_id bigint, series_id string, chunk_start date, chunk_end date, feed string, "
@@ -195,3 +195,11 @@ def test_poll_bodies_are_parsed_before_copies_are_dropped(spark, capsys, of):
     of(polls).explain("formatted")
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert shuffled and not any("_body" in columns for columns in shuffled)
+
+
+def test_copies_are_dropped_by_many_small_tasks(spark):
+    polls = spark.range(4000).selectExpr("id % 2000 AS poll_id", "'S' AS series_id", "id % 2000 AS value")
+    kept = without_copies(polls, "poll_id").withColumn("task", F.spark_partition_id()).persist()
+    assert kept.select("poll_id").distinct().count() == kept.count() == 2000
+    assert kept.groupBy("task").count().agg(F.max("count")).first()[0] < 2000 / spark.sparkContext.defaultParallelism
+    kept.unpersist()
