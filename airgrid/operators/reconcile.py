@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airgrid.functions.jsonbody import is_json_object
 from airgrid.functions.timefmt import calendar_columns, parse_local_time
 from airgrid.schema import CALENDAR, KEY, MEASURES, OBSERVATION_COLUMNS, REQUIRED_POLLUTANTS
-from airgrid.sources.payloads import current_scan
+from airgrid.sources.payloads import current_scan, without_copies
 
 SOURCE_ORDER = ["source_rank", "source_file", "line_no", "poll_id"]
 UNION_COLUMNS = OBSERVATION_COLUMNS + SOURCE_ORDER
@@ -24,7 +24,7 @@ LIVE_RANK = 1
 
 def history_lines(history: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); a line loaded twice is a copy."""
-    return history.dropDuplicates(["source_file", "line_no"])
+    return without_copies(history, "source_file", "line_no")
 
 
 def parse_history_timestamps(history: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def poll_quarantine(polls: DataFrame) -> DataFrame:
         .when(~is_json_object(F.col("weather_body")), F.lit("weather_not_json"))
         .when(~is_json_object(F.col("air_body")), F.lit("air_not_json"))
     )
-    return polls.select("poll_id", "series_id", "polled_at", "landed_at", reason.alias("reason")) \
-        .dropDuplicates(["poll_id"]).where(F.col("reason").isNotNull())
+    return without_copies(polls.select("poll_id", "series_id", "polled_at", "landed_at", reason.alias("reason")), "poll_id") \
+        .where(F.col("reason").isNotNull())
 
 
 def live_union_rows(live: DataFrame) -> DataFrame:
