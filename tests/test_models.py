@@ -15,6 +15,7 @@ from airgrid.operators.reconcile import usable_rows
 from airgrid.plans import training
 from airgrid.plans.observations import observations, usable_observations
 from airgrid.schema import MODEL_FEATURES
+from helpers import ramp
 
 
 def test_metric_values(spark):
@@ -152,3 +153,11 @@ def test_fit_ridge_job_matches_numpy_on_the_training_split(spark, small_dir):
     assert job["intercept"] == pytest.approx(intercept, rel=1e-6, abs=1e-6)
     for name, value in zip(MODEL_FEATURES, weights):
         assert job[name] == pytest.approx(value, rel=1e-6, abs=1e-8)
+
+
+def test_shuffled_rows_are_dropped_once_the_training_frame_is_written(spark, monkeypatch):
+    during, frame, before = [], training.features.training_frame, spark.conf.get(training.DROP_SHUFFLES, "false")
+    monkeypatch.setattr(training.features, "training_frame",
+                        lambda usable: during.append(spark.conf.get(training.DROP_SHUFFLES, "false")) or frame(usable))
+    assert training.split_frame(ramp(spark, 200)).count() == 200 - 71 - 72
+    assert during == ["true"] and spark.conf.get(training.DROP_SHUFFLES) == before
