@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from airgrid.functions.jsonbody import is_json_object
 from airgrid.functions.timefmt import calendar_columns, parse_local_time
 from airgrid.schema import CALENDAR, KEY, MEASURES, OBSERVATION_COLUMNS, REQUIRED_POLLUTANTS
-from airgrid.sources.payloads import current_scan, without_copies
+from airgrid.sources.payloads import TASKS_A_CORE, current_scan, parsed_polls, without_copies
 
 SOURCE_ORDER = ["source_rank", "source_file", "line_no", "poll_id"]
 UNION_COLUMNS = OBSERVATION_COLUMNS + SOURCE_ORDER
 HISTORY_RANK = 0
 LIVE_RANK = 1
+# Rows that one task merges at most, unless more share a key.
+TASK_ROWS = 200_000
 
 
 def history_lines(history: DataFrame) -> DataFrame:
@@ -56,7 +58,10 @@ def calendar_check(history: DataFrame) -> DataFrame:
 
 def history_rows(history: DataFrame) -> DataFrame:
     """Valid history lines in the union layout: parsed time, calendar as written."""
-    lines = history_lines(history)
+    return _history_union_rows(history_lines(history))
+
+
+def _history_union_rows(lines: DataFrame) -> DataFrame:
     ts = parse_local_time(F.col("timestamp"))
     return lines.where(ts.isNotNull()).select(
         "series_id", ts.alias("timestamp"), *CALENDAR, *MEASURES,
@@ -68,9 +73,12 @@ def history_rows(history: DataFrame) -> DataFrame:
 
 def live_rows(polls: DataFrame) -> DataFrame:
     """Readable polls as live observations: the poll time kept to the microsecond."""
-    scan = current_scan(polls).where(F.col("weather_ok") & F.col("air_ok"))
+    return _readable_rows(current_scan(polls))
+
+
+def _readable_rows(scan: DataFrame) -> DataFrame:
     parts = calendar_columns(F.col("polled_at"))
-    return scan.select(
+    return scan.where(F.col("weather_ok") & F.col("air_ok")).select(
         "poll_id", "series_id", F.col("polled_at").alias("timestamp"),
         *[parts[c].alias(c) for c in CALENDAR],
         *MEASURES,
@@ -108,6 +116,18 @@ def union_history_live(history: DataFrame, polls: DataFrame) -> DataFrame:
     return history_rows(history).unionByName(live_union_rows(live_rows(polls)))
 
 
+def union_by_key(history: DataFrame, polls: DataFrame) -> DataFrame:
+    """The rows of ``union_history_live``, dealt by (series_id, timestamp) for a merge.
+
+    Copies of a line or poll have its key, so they are dropped where the rows of a key meet, and all rows are shuffled
+    and sorted once. The number of tasks follows the number of rows, so that a task's sort does not grow with the tables.
+    """
+    rows = _history_union_rows(history).unionByName(live_union_rows(_readable_rows(parsed_polls(polls))))
+    least = TASKS_A_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(least, (history.count() + polls.count()) // TASK_ROWS + 1)
+    return rows.repartition(tasks, *KEY).dropDuplicates([*KEY, *SOURCE_ORDER])
+
+
 def dedup_by_source_order(rows: DataFrame, keep: str, **counts: Column) -> DataFrame:
     """One whole row per (series_id, timestamp): the last or first in source order.
 
@@ -116,6 +136,7 @@ def dedup_by_source_order(rows: DataFrame, keep: str, **counts: Column) -> DataF
     Written as an aggregation (``max_by``/``min_by`` over the source-order
     struct) rather than a ranking window, so each map task combines the rows
     of a key before the shuffle and a hot key never lands whole in one task.
+    Rows that ``union_by_key`` has dealt by key are not shuffled again.
     """
     pick = F.max_by if keep == "last" else F.min_by
     others = [c for c in UNION_COLUMNS if c not in KEY]
@@ -135,13 +156,12 @@ def observations_from_union(kept: DataFrame, *more: str) -> DataFrame:
 
 def merge_observations(history: DataFrame, polls: DataFrame) -> DataFrame:
     """Observations: live rows replace exported ones, later exports earlier ones."""
-    return observations_from_union(dedup_by_source_order(union_history_live(history, polls), "last"))
+    return observations_from_union(dedup_by_source_order(union_by_key(history, polls), "last"))
 
 
 def counted_observations(history: DataFrame, polls: DataFrame) -> DataFrame:
     """The merged observations, each with how many rows (``merged_rows``) and live rows (``merged_live``) it stands for."""
-    union = union_history_live(history, polls)
-    kept = dedup_by_source_order(union, "last", merged_rows=F.count(F.lit(1)),
+    kept = dedup_by_source_order(union_by_key(history, polls), "last", merged_rows=F.count(F.lit(1)),
                                  merged_live=F.count_if(F.col("source_rank") == LIVE_RANK))
     return observations_from_union(kept, "merged_rows", "merged_live")
 

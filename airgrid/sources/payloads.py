@@ -83,15 +83,20 @@ def current_measures(feed: str) -> list[Column]:
             for src, dst in FEED_FIELDS[feed]]
 
 
+def parsed_polls(polls: DataFrame) -> DataFrame:
+    """Each poll, copies included, with readability flags and the eleven measures."""
+    poll = ["poll_id", "series_id", "polled_at"]
+    parsed = polls.select(*poll, *[c for feed, fields in FEED_FIELDS.items() for c in (
+        f"{feed}_body", strict_json(F.col(f"{feed}_body"), current_fields(fields)).alias(feed))])
+    checked = parsed.select(*poll, *[c for feed in FEED_FIELDS for c in (
+        feed, is_json_object(F.col(f"{feed}_body"), F.col(feed)).alias(f"{feed}_ok"))])
+    return checked.select(*poll, "weather_ok", "air_ok", *current_measures("weather"), *current_measures("air"))
+
+
 def current_scan(polls: DataFrame) -> DataFrame:
     """One row per poll_id with readability flags and the eleven measures.
 
     Bodies are parsed before copies of a poll are dropped, so the measures are shuffled and sorted in place of the
     bodies, which are several times as large.
     """
-    poll = ["poll_id", "series_id", "polled_at"]
-    parsed = polls.select(*poll, *[c for feed, fields in FEED_FIELDS.items() for c in (
-        f"{feed}_body", strict_json(F.col(f"{feed}_body"), current_fields(fields)).alias(feed))])
-    checked = parsed.select(*poll, *[c for feed in FEED_FIELDS for c in (
-        feed, is_json_object(F.col(f"{feed}_body"), F.col(feed)).alias(f"{feed}_ok"))])
-    return without_copies(checked.select(*poll, "weather_ok", "air_ok", *current_measures("weather"), *current_measures("air")), "poll_id")
+    return without_copies(parsed_polls(polls), "poll_id")

@@ -203,3 +203,14 @@ def test_copies_are_dropped_by_many_small_tasks(spark):
     assert kept.select("poll_id").distinct().count() == kept.count() == 2000
     assert kept.groupBy("task").count().agg(F.max("count")).first()[0] < 2000 / spark.sparkContext.defaultParallelism
     kept.unpersist()
+
+
+def test_merge_shuffles_rows_once_to_as_many_tasks_as_they_need(spark, capsys, monkeypatch):
+    monkeypatch.setattr(reconcile, "TASK_ROWS", 10)
+    history = _history(spark, [("S", "2024-08-02 13:00:00", float(n), "a.csv", n) for n in range(300)] * 2)
+    at = dt.datetime(2024, 8, 2, 13, 0)
+    polls = spark.createDataFrame([(1, "T", at, at, _current({}), _current({}))] * 2, POLL_DDL)
+    merged = reconcile.counted_observations(history, polls)
+    merged.explain()
+    assert re.findall(r"Exchange \w+\(.*, (\d+)\)", capsys.readouterr().out) == ["61"]
+    assert {(r["series_id"], r["aqi"], r["merged_rows"], r["merged_live"]) for r in merged.collect()} == {("S", 299.0, 300, 0), ("T", None, 1, 1)}
